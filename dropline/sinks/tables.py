@@ -48,6 +48,9 @@ class Zone:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.table(name))
 
+    def drop_table(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+
     def drop(self) -> None:
         """Drops the database and every table in it (managed files included)."""
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
@@ -225,3 +228,32 @@ def global_temp_view(df: DataFrame, name: str) -> str:
 def permanent_view(spark: SparkSession, name: str, query: str) -> str:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
     return name
+
+
+def merge_columns_table(batch: DataFrame, table: str, keys: list[str], by: str, update_cols: list[str],
+                        on_update: dict | None = None, on_insert: dict | None = None,
+                        columns: tuple[str, ...] | None = None) -> None:
+    """Column-selective merge into a partitioned table: create if absent, merge afterwards.
+
+    Only the partitions the batch touches are read and rewritten; the keys
+    must fix the partition.
+    """
+    from dropline.operators.changes import merge_columns
+    spark = batch.sparkSession
+    if not spark.catalog.tableExists(table.replace("`", "")):
+        empty_cols = []
+        types = dict(batch.dtypes)
+        for c in columns or batch.columns:
+            if c in batch.columns:
+                empty_cols.append(F.col(c))
+            else:
+                empty_cols.append(F.lit(None).cast("timestamp").alias(c))
+        target = batch.select(*empty_cols).limit(0)
+        del types
+    else:
+        target = spark.table(table).join(batch.select(by).distinct(), by, "left_semi")
+    merged = merge_columns(target, batch, keys, update_cols, on_update, on_insert)
+    if not spark.catalog.tableExists(table.replace("`", "")):
+        write_partitioned(merged, table, by)
+    else:
+        _insert_overwrite_dynamic(cut_lineage(merged), table)
