@@ -130,17 +130,21 @@ class RacingLake:
         else:
             write_snapshot(df, table)
 
-    def load_fact(self, name: str, d: str, now: _dt.datetime, through: bool = False) -> None:
-        """Loads fact drop ``d`` (or, with ``through``, every drop up to ``d`` as one batch)."""
+    def load_fact(self, name: str, d: str, now: _dt.datetime, through: bool = False,
+                  after: str | None = None) -> None:
+        """Loads fact drop ``d``; with ``through``, every drop up to ``d`` (and after
+        ``after``, if given) as one batch, equal to loading them one by one."""
         spec = SPECS[name]
         table = self.processed.table(name)
         if self.strategy == "upsert":
-            batch = fact_batch(self.source, name, d, only_drop=not through)
+            batch = fact_batch(self.source, name, d, only_drop=not through, after=after)
             batch = stamp_lineage(batch, self.label, now).select(*spec.processed_columns)
             upsert_table(batch, table, list(spec.keys), spec.partition_by)
         else:
             raw = self.source.read(name)
             raw = rows_up_to(raw, d) if through else raw.where(F.col("file_date") == d)
+            if after is not None:
+                raw = raw.where(F.col("file_date") > after)
             rows = keep_latest_group(spec.convert(raw), ["race_id"], "file_date")
             rows = stamp_lineage(rows, self.label, now).select(*spec.processed_columns)
             replace_partitions(rows, table, spec.partition_by)

@@ -357,3 +357,134 @@ BY_QUERY = {
     "driver_career_summary": DRIVER_CAREER_SUMMARY_SQL,
     "hot_driver_laps": HOT_DRIVER_LAPS_SQL,
 }
+
+# ---- outputs of jobs that write tables ---------------------------------------------
+
+_PROJ = "result_id, race_id, driver_id, position, points"
+_RESULTS_DROPS = "res_drops AS (SELECT file_date, CAST(row_number() OVER (ORDER BY file_date) AS INTEGER) AS v FROM (SELECT DISTINCT file_date FROM res_dedup))"
+
+LOAD_AUDIT_PER_RACE_SQL = _w(RESULTS_STATE_CTES, LAP_TIMES_STATE_CTES, QUALIFYING_STATE_CTES) + """
+SELECT 'results' AS table_name, race_id, count(*) AS row_count FROM res_state GROUP BY race_id
+UNION ALL SELECT 'lap_times', race_id, count(*) FROM lt_state GROUP BY race_id
+UNION ALL SELECT 'qualifying', race_id, count(*) FROM qu_state GROUP BY race_id"""
+
+RAW_TABLES_IN_PLACE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _TABLES)
+
+UPDATE_RESULTS_WHERE_SQL = _w(RESULTS_STATE_CTES) + """
+SELECT result_id, race_id, driver_id, position,
+    CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points FROM res_state"""
+
+RELOAD_EMPTIED_PARTITION_SQL = _w(RESULTS_STATE_CTES) + """,
+second_drop AS (SELECT DISTINCT CAST(raceId AS BIGINT) AS race_id FROM results WHERE file_date =
+    (SELECT file_date FROM (SELECT DISTINCT file_date FROM results) ORDER BY file_date LIMIT 1 OFFSET 1))
+SELECT """ + _PROJ + """ FROM res_state WHERE race_id NOT IN (SELECT race_id FROM second_drop)"""
+
+APPEND_KEEPS_DUPLICATES_SQL = f"""WITH snaps AS (SELECT DISTINCT file_date FROM drivers ORDER BY file_date LIMIT 2)
+SELECT CAST(driverId AS BIGINT) AS driver_id, driverRef AS driver_ref, {_int('number')} AS number, code,
+    struct_extract(name, 'forename') || ' ' || struct_extract(name, 'surname') AS name,
+    CAST(try_strptime(dob, '%Y-%m-%d') AS DATE) AS dob, nationality
+FROM drivers WHERE file_date IN (SELECT file_date FROM snaps)"""
+
+# Row history of the upserted results: each drop's written rows (+1) and the rows they replaced (-1).
+_HISTORY_CTES = RESULTS_STATE_CTES + ",\n" + _RESULTS_DROPS + """,
+keyed AS (SELECT *, lead(file_date) OVER (PARTITION BY result_id, race_id ORDER BY file_date) AS next_date FROM res_dedup),
+hist AS (SELECT """ + _PROJ + """, k.file_date, d.v AS _version, 1 AS _weight FROM keyed k JOIN res_drops d ON d.file_date = k.file_date
+    UNION ALL
+    SELECT """ + _PROJ + """, k.file_date, d.v AS _version, -1 AS _weight FROM keyed k JOIN res_drops d ON d.file_date = k.next_date)"""
+
+RECORD_CHANGES_SQL = _w(_HISTORY_CTES) + """
+SELECT h.*, CAST(d.file_date AS TIMESTAMP) AS _changed_at, 'MERGE' AS _operation FROM hist h
+JOIN res_drops d ON d.v = h._version"""
+
+READ_CURRENT_SQL = _w(RESULTS_STATE_CTES) + f"SELECT {_PROJ}, file_date FROM res_state"
+
+AS_OF_VERSION_SQL = _w(_HISTORY_CTES) + """,
+summed AS (SELECT """ + _PROJ + """, file_date, CAST(sum(_weight) AS BIGINT) AS n FROM hist WHERE _version <= 2 GROUP BY ALL)
+SELECT """ + _PROJ + """, file_date FROM summed, range(n) WHERE n > 0"""
+
+CHANGE_HISTORY_SQL = _w(_HISTORY_CTES) + """
+SELECT h._version, CAST(d.file_date AS TIMESTAMP) AS _changed_at, 'MERGE' AS _operation,
+    count(*) FILTER (WHERE _weight = 1) AS rows_added, count(*) FILTER (WHERE _weight = -1) AS rows_removed
+FROM hist h JOIN res_drops d ON d.v = h._version GROUP BY ALL"""
+
+EXPIRE_HISTORY_SQL = _w(_HISTORY_CTES) + """,
+cut AS (SELECT max(v) AS b FROM res_drops WHERE CAST(file_date AS TIMESTAMP) <=
+    (SELECT max(CAST(file_date AS TIMESTAMP)) FROM res_drops) - INTERVAL 7 DAY),
+base AS (SELECT sum(_weight) AS n FROM hist WHERE _version <= (SELECT b FROM cut))
+SELECT d.v AS _version, CAST(d.file_date AS TIMESTAMP) AS _changed_at, 'MERGE' AS _operation,
+    CAST((SELECT n FROM base) AS BIGINT) AS rows_added, CAST(0 AS BIGINT) AS rows_removed
+FROM res_drops d WHERE d.v = (SELECT b FROM cut)
+UNION ALL
+SELECT h._version, CAST(d.file_date AS TIMESTAMP), 'MERGE', count(*) FILTER (WHERE _weight = 1),
+    count(*) FILTER (WHERE _weight = -1)
+FROM hist h JOIN res_drops d ON d.v = h._version WHERE h._version > (SELECT b FROM cut) GROUP BY ALL"""
+
+STREAM_LAP_TIMES_DEDUPE_SQL = """WITH l AS (SELECT DISTINCT CAST(raceId AS BIGINT) AS race_id, CAST(driverId AS BIGINT) AS driver_id,
+    lap, position, milliseconds, file_date FROM lap_times)
+SELECT race_id, driver_id, lap, position, milliseconds, file_date FROM (
+    SELECT *, min(file_date) OVER (PARTITION BY race_id, driver_id, lap) AS first FROM l) WHERE file_date = first"""
+
+STREAM_PIT_STOPS_LATE_SQL = """WITH k AS (SELECT DISTINCT CAST(raceId AS BIGINT) AS race_id, CAST(driverId AS BIGINT) AS driver_id,
+    stop, file_date FROM pit_stops)
+SELECT race_id, driver_id, stop, file_date, first_file_date FROM (
+    SELECT *, min(file_date) OVER (PARTITION BY race_id) AS first_file_date FROM k) WHERE file_date > first_file_date"""
+
+_TOUCHED_SEASONS = """touched AS (SELECT DISTINCT race_year FROM rr WHERE file_date = (SELECT max(file_date) FROM results))"""
+
+DRIVER_STANDINGS_SQL = _w(RACE_RESULTS_FULL_CTES, _DRIVER_STANDINGS, _TOUCHED_SEASONS) + """
+SELECT * FROM dsr WHERE race_year IN (SELECT race_year FROM touched)"""
+
+CONSTRUCTOR_STANDINGS_SQL = _w(RACE_RESULTS_FULL_CTES, _CONSTRUCTOR_STANDINGS, _TOUCHED_SEASONS) + """
+SELECT * FROM csr WHERE race_year IN (SELECT race_year FROM touched)"""
+
+QUARANTINE_ORPHAN_RESULTS_SQL = _w(RESULTS_STATE_CTES, RACES_CTE, DRIVERS_CTE, CONSTRUCTORS_CTE) + """
+SELECT result_id, race_id, driver_id, constructor_id, reason FROM (
+  SELECT r.*, CASE WHEN r.race_id IS NULL OR r.race_id NOT IN (SELECT race_id FROM races_d) THEN 'race'
+      WHEN r.driver_id IS NULL OR r.driver_id NOT IN (SELECT driver_id FROM drivers_d) THEN 'driver'
+      WHEN r.constructor_id IS NULL OR r.constructor_id NOT IN (SELECT constructor_id FROM constructors_d)
+      THEN 'constructor' END AS reason FROM res_state r) WHERE reason IS NOT NULL"""
+
+INGEST_DROP_ALL_SQL = "WITH d AS (SELECT max(file_date) AS d FROM results)\n" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS dataset, (SELECT count(*) FROM {t} WHERE file_date = (SELECT d FROM d)) AS rows_in_drop"
+    for t in _TABLES)
+
+RERUN_DROP_IDEMPOTENT_SQL = _w(RESULTS_STATE_CTES, PIT_STOPS_STATE_CTES, LAP_TIMES_STATE_CTES,
+                               QUALIFYING_STATE_CTES) + """,
+nulls AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM pit_stops
+    WHERE file_date = (SELECT max(file_date) FROM results) AND driverId IS NULL))
+SELECT 'results' AS table_name, count(*) AS rows_before, count(*) AS rows_after, 0 AS rows_changed FROM res_state
+UNION ALL SELECT 'pit_stops', count(*), count(*) + (SELECT n FROM nulls), 0 FROM ps_state
+UNION ALL SELECT 'lap_times', count(*), count(*), 0 FROM lt_state
+UNION ALL SELECT 'qualifying', count(*), count(*), 0 FROM qu_state"""
+
+RESUME_AFTER_STOP_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS rows_differing" for t in _TABLES + (
+        "race_results", "driver_standings", "constructor_standings", "calculated_race_results"))
+
+# Job name -> SQL stating its result.
+JOB_SQL = {
+    "load_audit_per_race": LOAD_AUDIT_PER_RACE_SQL,
+    "raw_tables_in_place": RAW_TABLES_IN_PLACE_SQL,
+    "update_results_where": UPDATE_RESULTS_WHERE_SQL,
+    "reload_emptied_partition": RELOAD_EMPTIED_PARTITION_SQL,
+    "append_keeps_duplicates": APPEND_KEEPS_DUPLICATES_SQL,
+    "record_changes": RECORD_CHANGES_SQL,
+    "read_current": READ_CURRENT_SQL,
+    "as_of_version": AS_OF_VERSION_SQL,
+    "as_of_timestamp": AS_OF_VERSION_SQL,
+    "change_history": CHANGE_HISTORY_SQL,
+    "restore_deleted_rows": READ_CURRENT_SQL,
+    "expire_history": EXPIRE_HISTORY_SQL,
+    "stream_results_upsert": READ_CURRENT_SQL,
+    "stream_lap_times_dedupe": STREAM_LAP_TIMES_DEDUPE_SQL,
+    "stream_pit_stops_late": STREAM_PIT_STOPS_LATE_SQL,
+    "stream_driver_standings": DRIVER_STANDINGS_ALL_SEASONS_SQL,
+    "driver_standings": DRIVER_STANDINGS_SQL,
+    "constructor_standings": CONSTRUCTOR_STANDINGS_SQL,
+    "scored_results_full": SCORED_RESULTS_FULL_SQL,
+    "quarantine_orphan_results": QUARANTINE_ORPHAN_RESULTS_SQL,
+    "ingest_drop_all": INGEST_DROP_ALL_SQL,
+    "rerun_drop_idempotent": RERUN_DROP_IDEMPOTENT_SQL,
+    "resume_after_stop": RESUME_AFTER_STOP_SQL,
+}

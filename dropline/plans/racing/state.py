@@ -43,9 +43,10 @@ def dimension_as_of(source, name: str, d: str, distinct: bool = False) -> DataFr
     return df.distinct() if distinct else df
 
 
-def fact_batch(source, name: str, d: str | None = None, only_drop: bool = False) -> DataFrame:
-    """Converted fact rows of the drops on or before ``d`` (or of drop ``d`` only),
-    prepared as each drop's upsert load prepares them.
+def fact_batch(source, name: str, d: str | None = None, only_drop: bool = False,
+               after: str | None = None) -> DataFrame:
+    """Converted fact rows of the drops on or before ``d`` (or of drop ``d`` only,
+    or of the drops after ``after``), prepared as each drop's upsert load prepares them.
 
     Results keep one row per race and driver per drop, the lowest result id
     (NULL drivers of one race form one group); the other facts count a drop's
@@ -54,6 +55,8 @@ def fact_batch(source, name: str, d: str | None = None, only_drop: bool = False)
     raw = source.read(name)
     if d is not None:
         raw = raw.where(F.col("file_date") == d) if only_drop else rows_up_to(raw, d)
+    if after is not None:
+        raw = raw.where(F.col("file_date") > after)
     df = SPECS[name].convert(raw)
     if name == "results":
         return dedupe_by_key(df, ["file_date", "race_id", "driver_id"], [F.col("result_id").asc()])
