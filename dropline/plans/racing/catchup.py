@@ -6,13 +6,12 @@ it can be computed directly: every drop's rows are joined to the dimension
 snapshot current at that drop (an equi-join on the snapshot date), and each
 mart keeps what its per-drop refresh would have left behind.  These
 functions return the end state of each presentation table after drops up to
-``d``; :class:`dropline.plans.racing.pipeline.RacingLake` writes them.
+``d`` (:class:`CatchUp`); :class:`dropline.plans.racing.pipeline.RacingLake`
+writes them.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,104 +70,86 @@ def enrich_per_snapshot(results: DataFrame, src, with_circuit: bool = True) -> D
                .join(co, ["constructor_id", _snap_col("constructors")]))
 
 
-def mart_rows_every_drop(src, d: str) -> DataFrame:
-    """The race results mart of every drop up to ``d``, each with its own drop's dimensions."""
-    written = fact_batch(src, "results", d)      # rows each drop wrote, after its dedupe
-    return enrich_per_snapshot(with_snapshot_dates(written, src), src)
-
-
-def race_results_end_state(src, d: str, now: _dt.datetime | None) -> DataFrame:
-    """Presentation race results after per-drop upserts on (race_id, driver_name)."""
-    rows = mart_rows_every_drop(src, d).select(
-        *[c for c in RACE_RESULTS_COLUMNS if c not in ("race_time", "create_date")],
-        F.col("time").alias("race_time"))
-    kept = latest_per_key(rows, ["race_id", "driver_name"], "file_date")
-    return kept.select(*[c for c in RACE_RESULTS_COLUMNS if c != "create_date"],
-                       audit_timestamp(now).alias("create_date"))
-
-
-def _season_refresh_points(src, d: str) -> DataFrame:
-    """Per season and constructor-snapshot period, the last drop that touched the season.
-
-    A drop touches a season when its mart holds a row of that season.  Within
-    one snapshot period the dimensions are fixed, so the last touching drop of
-    each period fixes every standings row that period can leave behind.
-    """
-    snaps = [_snap_col(n) for n in _DIMS]
-    touched = mart_rows_every_drop(src, d).select("race_year", "file_date", *snaps).distinct()
-    return touched.groupBy("race_year", *snaps).agg(F.max("file_date").alias("refresh_date"))
-
-
-def _results_as_of_refresh(src, d: str, points: DataFrame) -> DataFrame:
-    """Enriched results of each season as they stood at each of its refresh drops."""
-    written = fact_batch(src, "results", d)
-    years = src.read("races").select(F.col("raceId").cast("bigint").alias("race_id"),
-                                     F.col("year").cast("int").alias("race_year")).distinct()
-    rows = (written.join(years, "race_id")
-            .join(points.select("race_year", "refresh_date"), "race_year")
-            .where(F.col("file_date") <= F.col("refresh_date")))
-    state = keep_latest_group(rows, ["result_id", "race_id", "refresh_date"], "file_date").drop("race_year")
-    dated = with_snapshot_dates(state, src, "refresh_date")
-    return enrich_per_snapshot(dated, src)
-
-
-def driver_standings_end_state(src, d: str) -> DataFrame:
-    """Driver standings after per-drop season replacement: each season as of its last touching drop."""
-    points = _season_refresh_points(src, d)
-    last = points.groupBy("race_year").agg(F.max("refresh_date").alias("refresh_date"))
-    rr = _results_as_of_refresh(src, d, last)
-    agg = (rr.groupBy("driver_name", "race_year", "driver_nationality", "team")
-             .agg(F.sum("points").cast("double").alias("total_points"),
-                  count_if(F.col("position") == 1).cast("bigint").alias("wins")))
-    return rank_in_group(agg, ["race_year"], "total_points", "rank")
-
-
-def constructor_standings_end_state(src, d: str) -> DataFrame:
-    """Constructor standings after per-drop upserts on (team, race_year).
-
-    Each refresh recomputes a season from scratch; a team name that a later
-    refresh no longer produces (a renamed team) keeps its last row.  So every
-    team keeps the row of the last refresh that produced it.
-    """
-    points = _season_refresh_points(src, d).select("race_year", "refresh_date").distinct()
-    rr = _results_as_of_refresh(src, d, points)
-    agg = (rr.groupBy("race_year", "refresh_date", "team")
-             .agg(F.sum("points").cast("double").alias("total_points"),
-                  count_if(F.col("position") == 1).cast("bigint").alias("wins")))
-    ranked = rank_in_group(agg, ["race_year", "refresh_date"], "total_points", "rank")
-    w = Window.partitionBy("race_year", "team")
-    return (ranked.withColumn("__last", F.max("refresh_date").over(w))
-                  .where(F.col("refresh_date") == F.col("__last"))
-                  .select("race_year", "team", "total_points", "wins", "rank"))
-
-
 SCORED_COLUMNS = ("race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
                   "calculated_points", "created_date", "updated_date")
 
 
-def scored_end_state(src, d: str, now: _dt.datetime | None) -> DataFrame:
-    """Scored top-ten table after per-drop column merges on (driver_id, race_id).
+class CatchUp:
+    """End states of all four marts after drops up to ``d``, sharing one pass over the drops.
 
-    The first batch holding a key inserts it with that drop's race, team and
-    driver name; later batches only update position, points and score and set
-    the updated stamp.
+    The rows each drop wrote, tagged with the snapshot dates current at their
+    drop, are materialised once (a reliable checkpoint) and every mart is
+    derived from them.
     """
-    written = fact_batch(src, "results", d).where(F.col("position") <= 10)
-    rows = enrich_per_snapshot(with_snapshot_dates(written, src), src, with_circuit=False)
-    w = Window.partitionBy("driver_id", "race_id")
-    first = F.min("file_date").over(w)
-    last = F.max("file_date").over(w)
-    marked = rows.select("driver_id", "race_id", "race_year", F.col("team").alias("team_name"), "driver_name",
-                         "position", "points", "file_date", first.alias("__first"), last.alias("__last"),
-                         F.count(F.lit(1)).over(w).alias("__n"))
-    firsts = marked.where(F.col("file_date") == F.col("__first")).select(
-        "driver_id", "race_id", "race_year", "team_name", "driver_name", "__n")
-    lasts = marked.where(F.col("file_date") == F.col("__last")).select(
-        "driver_id", "race_id", "position", "points")
-    ts = audit_timestamp(now)
-    return (firsts.join(lasts, ["driver_id", "race_id"])
-                  .select("race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
-                          F.col("points").cast("int").alias("points"),
-                          position_score("position", 10).alias("calculated_points"),
-                          ts.alias("created_date"),
-                          F.when(F.col("__n") > 1, ts).cast("timestamp").alias("updated_date")))
+
+    def __init__(self, src, d: str):
+        self.src = src
+        self.d = d
+        written = fact_batch(src, "results", d)
+        self.written = with_snapshot_dates(written, src).checkpoint(eager=True)
+
+    def _marts(self) -> DataFrame:
+        if not hasattr(self, "_mart_rows"):
+            self._mart_rows = enrich_per_snapshot(self.written, self.src).checkpoint(eager=True)
+        return self._mart_rows
+
+    def race_results(self, now):
+        rows = self._marts().select(
+            *[c for c in RACE_RESULTS_COLUMNS if c not in ("race_time", "create_date")],
+            F.col("time").alias("race_time"))
+        kept = latest_per_key(rows, ["race_id", "driver_name"], "file_date")
+        return kept.select(*[c for c in RACE_RESULTS_COLUMNS if c != "create_date"],
+                           audit_timestamp(now).alias("create_date"))
+
+    def _refresh_points(self) -> DataFrame:
+        snaps = [_snap_col(n) for n in _DIMS]
+        touched = self._marts().select("race_year", "file_date", *snaps).distinct()
+        return touched.groupBy("race_year", *snaps).agg(F.max("file_date").alias("refresh_date"))
+
+    def _as_of_refresh(self, points: DataFrame) -> DataFrame:
+        base = self.written.drop(*[_snap_col(n) for n in _DIMS])
+        years = self.src.read("races").select(F.col("raceId").cast("bigint").alias("race_id"),
+                                              F.col("year").cast("int").alias("race_year")).distinct()
+        rows = (base.join(years, "race_id")
+                .join(points.select("race_year", "refresh_date"), "race_year")
+                .where(F.col("file_date") <= F.col("refresh_date")))
+        state = keep_latest_group(rows, ["result_id", "race_id", "refresh_date"], "file_date").drop("race_year")
+        return enrich_per_snapshot(with_snapshot_dates(state, self.src, "refresh_date"), self.src)
+
+    def driver_standings(self) -> DataFrame:
+        last = self._refresh_points().groupBy("race_year").agg(F.max("refresh_date").alias("refresh_date"))
+        rr = self._as_of_refresh(last)
+        agg = (rr.groupBy("driver_name", "race_year", "driver_nationality", "team")
+                 .agg(F.sum("points").cast("double").alias("total_points"),
+                      count_if(F.col("position") == 1).cast("bigint").alias("wins")))
+        return rank_in_group(agg, ["race_year"], "total_points", "rank")
+
+    def constructor_standings(self) -> DataFrame:
+        points = self._refresh_points().select("race_year", "refresh_date").distinct()
+        rr = self._as_of_refresh(points)
+        agg = (rr.groupBy("race_year", "refresh_date", "team")
+                 .agg(F.sum("points").cast("double").alias("total_points"),
+                      count_if(F.col("position") == 1).cast("bigint").alias("wins")))
+        ranked = rank_in_group(agg, ["race_year", "refresh_date"], "total_points", "rank")
+        w = Window.partitionBy("race_year", "team")
+        return (ranked.withColumn("__last", F.max("refresh_date").over(w))
+                      .where(F.col("refresh_date") == F.col("__last"))
+                      .select("race_year", "team", "total_points", "wins", "rank"))
+
+    def scored(self, now) -> DataFrame:
+        rows = enrich_per_snapshot(self.written.where(F.col("position") <= 10), self.src, with_circuit=False)
+        w = Window.partitionBy("driver_id", "race_id")
+        marked = rows.select("driver_id", "race_id", "race_year", F.col("team").alias("team_name"), "driver_name",
+                             "position", "points", "file_date", F.min("file_date").over(w).alias("__first"),
+                             F.max("file_date").over(w).alias("__last"), F.count(F.lit(1)).over(w).alias("__n"))
+        firsts = marked.where(F.col("file_date") == F.col("__first")).select(
+            "driver_id", "race_id", "race_year", "team_name", "driver_name", "__n")
+        lasts = marked.where(F.col("file_date") == F.col("__last")).select(
+            "driver_id", "race_id", "position", "points")
+        ts = audit_timestamp(now)
+        return (firsts.join(lasts, ["driver_id", "race_id"])
+                      .select("race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
+                              F.col("points").cast("int").alias("points"),
+                              position_score("position", 10).alias("calculated_points"),
+                              ts.alias("created_date"),
+                              F.when(F.col("__n") > 1, ts).cast("timestamp").alias("updated_date")))

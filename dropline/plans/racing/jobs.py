@@ -22,7 +22,7 @@ from dropline.operators.conform import stamp_lineage
 from dropline.plans.racing import analytics
 from dropline.plans.racing.catchup import SCORED_COLUMNS
 from dropline.plans.racing.marts import RACE_RESULTS_COLUMNS
-from dropline.plans.racing.pipeline import RacingLake, StopRequested, utc_now
+from dropline.plans.racing.pipeline import STEPS, RacingLake, StopRequested, utc_now
 from dropline.plans.racing.specs import DATASETS, FACTS, SPECS
 from dropline.plans.racing.state import (
     dimension_as_of,
@@ -141,13 +141,14 @@ def ingest_qualifying_replace(spark, folder):
 
 # ---- whole drops -------------------------------------------------------------
 
-def _caught_up_lake(spark: SparkSession, folder: str, marts: bool) -> tuple[RacingLake, str]:
+def _caught_up_lake(spark: SparkSession, folder: str, marts: bool,
+                    tables: tuple[str, ...] = STEPS) -> tuple[RacingLake, str]:
     """A lake holding every drop before the latest results drop, and that drop's date."""
     lake = _lake(spark, folder)
     d = last_fact_drop(lake.source)
     prev = _previous(all_drop_dates(lake.source), d)
     if prev is not None:
-        lake.catch_up(prev, marts=marts)
+        lake.catch_up(prev, marts=marts, tables=tables)
     return lake, d
 
 
@@ -351,10 +352,9 @@ def quarantine_orphan_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def race_results_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The latest results drop's enriched results, upserted into presentation race results."""
-    lake, d = _caught_up_lake(spark, folder, marts=True)
+    lake, d = _caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("race_results",))
     now = utc_now()
-    for n in FACTS:
-        lake.load_fact(n, d, now)
+    lake.run_drop(d, now, marts=False, tables=_MART_INPUTS)
     mart = cut_lineage(lake.mart_of_drop(d, now).select(*RACE_RESULTS_COLUMNS))
     lake.refresh_race_results(d, now)
     return mart
@@ -372,32 +372,33 @@ def race_results_full(spark: SparkSession, folder: str) -> DataFrame:
     return lake.presentation.read("race_results").select(*RACE_RESULTS_COLUMNS)
 
 
-def _after_marts_of_latest(spark, folder):
-    lake, d = _caught_up_lake(spark, folder, marts=True)
+_MART_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
+
+
+def _after_marts_of_latest(spark, folder, mart):
+    lake, d = _caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("race_results", mart))
     now = utc_now()
-    for n in FACTS:
-        lake.load_fact(n, d, now)
-    lake.refresh_race_results(d, now)
+    lake.run_drop(d, now, tables=_MART_INPUTS + ("race_results",))
     return lake, d, now
 
 
 def driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Driver standings of every season the latest results drop touches, replacing those seasons."""
-    lake, d, now = _after_marts_of_latest(spark, folder)
+    lake, d, now = _after_marts_of_latest(spark, folder, "driver_standings")
     return cut_lineage(lake.refresh_driver_standings(d, now)).select(
         "driver_name", "race_year", "driver_nationality", "team", "total_points", "wins", "rank")
 
 
 def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Team standings of every season the latest results drop touches, upserted by team and season."""
-    lake, d, now = _after_marts_of_latest(spark, folder)
+    lake, d, now = _after_marts_of_latest(spark, folder, "constructor_standings")
     return cut_lineage(lake.refresh_constructor_standings(d, now))
 
 
 def scored_results_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The scored top-ten table after merging every drop's top-ten finishes in date order."""
-    lake, d = _caught_up_lake(spark, folder, marts=True)
-    lake.run_drop(d)
+    lake, d = _caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("calculated_race_results",))
+    lake.run_drop(d, tables=_MART_INPUTS + ("calculated_race_results",))
     return lake.presentation.read("calculated_race_results").select(*SCORED_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.operators.changes import keep_latest_group, latest_per_key
+from dropline.operators.changes import keep_latest_group
 from dropline.operators.conform import stamp_lineage
 from dropline.operators.ranking import refresh_groups
 from dropline.plans.racing import catchup
@@ -28,14 +28,9 @@ from dropline.plans.racing.marts import (
     enrich_results,
 )
 from dropline.plans.racing.specs import DATASETS, DIMENSIONS, FACTS, SPECS
-from dropline.plans.racing.state import (
-    dimension_as_of,
-    fact_batch,
-    fact_upsert_state,
-)
+from dropline.plans.racing.state import dimension_as_of, fact_batch
 from dropline.sinks.tables import (
     Zone,
-    cut_lineage,
     replace_partitions,
     upsert_table,
     write_partitioned,
@@ -208,27 +203,32 @@ class RacingLake:
     # ---- whole drops -------------------------------------------------------
 
     def run_drop(self, d: str, now: _dt.datetime | None = None, marts: bool = True,
-                 stop_after: Callable[[str, str], bool] | None = None) -> dict[str, int]:
+                 stop_after: Callable[[str, str], bool] | None = None,
+                 tables: tuple[str, ...] = STEPS) -> dict[str, int]:
         """Loads drop ``d`` and refreshes the marts, skipping steps already recorded.
 
-        One write time is shared by every step of the drop.  ``stop_after``
-        is asked after each step and may interrupt the run.
+        One write time is shared by every step of the drop.  ``tables`` limits
+        the run to some tables (dimensions and results are always loaded when
+        a mart is asked for).  ``stop_after`` is asked after each step and may
+        interrupt the run.
         """
         now = now or utc_now()
         done = self.completed()
         counts = self.rows_in_drop(d)
+        wanted = set(tables) | (set(DIMENSIONS) | {"results"} if set(tables) & set(MARTS) else set())
         steps: list[tuple[str, Callable[[], object]]] = []
         for n in DIMENSIONS:
-            if counts[n] or not self.exists(n):
+            if n in wanted and (counts[n] or not self.exists(n)):
                 steps.append((n, lambda n=n: self.load_dimension(n, d, now)))
         for n in FACTS:
-            if counts[n]:
+            if n in wanted and counts[n]:
                 steps.append((n, lambda n=n: self.load_fact(n, d, now)))
         if marts and counts["results"]:
-            steps += [("race_results", lambda: self.refresh_race_results(d, now)),
-                      ("driver_standings", lambda: self.refresh_driver_standings(d, now)),
-                      ("constructor_standings", lambda: self.refresh_constructor_standings(d, now)),
-                      ("calculated_race_results", lambda: self.refresh_scored(d, now))]
+            refresh = {"race_results": lambda: self.refresh_race_results(d, now),
+                       "driver_standings": lambda: self.refresh_driver_standings(d, now),
+                       "constructor_standings": lambda: self.refresh_constructor_standings(d, now),
+                       "calculated_race_results": lambda: self.refresh_scored(d, now)}
+            steps += [(m, refresh[m]) for m in MARTS if m in wanted]
         for step, fn in steps:
             if (d, step) in done:
                 continue
@@ -239,25 +239,34 @@ class RacingLake:
         self._mark(d, "*")
         return counts
 
-    def catch_up(self, d: str, now: _dt.datetime | None = None, marts: bool = True) -> None:
-        """Writes every table as a drop-by-drop replay up to ``d`` would leave it."""
+    def catch_up(self, d: str, now: _dt.datetime | None = None, marts: bool = True,
+                 tables: tuple[str, ...] = STEPS) -> None:
+        """Writes tables as a drop-by-drop replay up to ``d`` would leave them.
+
+        ``tables`` limits the tables written; the per-drop mart rows every
+        mart derives from are computed once and reused.
+        """
         now = now or utc_now()
+        wanted = set(tables) if marts else set(tables) - set(MARTS)
         for n in DIMENSIONS:
-            self.load_dimension(n, d, now)
+            if n in wanted or wanted & set(MARTS):
+                self.load_dimension(n, d, now)
         for n in FACTS:
-            if self.exists(n):
-                self.processed.drop_table(n)
-            self.load_fact(n, d, now, through=True)
-        if marts:
+            if n in wanted or (n == "results" and wanted & set(MARTS)):
+                if self.exists(n):
+                    self.processed.drop_table(n)
+                self.load_fact(n, d, now, through=True)
+        if wanted & set(MARTS):
             p = self.presentation
-            write_partitioned(catchup.race_results_end_state(self.source, d, now), p.table("race_results"),
-                              "race_year")
-            write_partitioned(catchup.driver_standings_end_state(self.source, d), p.table("driver_standings"),
-                              "race_year")
-            write_partitioned(catchup.constructor_standings_end_state(self.source, d),
-                              p.table("constructor_standings"), "race_year")
-            write_partitioned(catchup.scored_end_state(self.source, d, now),
-                              p.table("calculated_race_results"), "race_year")
+            cu = catchup.CatchUp(self.source, d)
+            if "race_results" in wanted:
+                write_partitioned(cu.race_results(now), p.table("race_results"), "race_year")
+            if "driver_standings" in wanted:
+                write_partitioned(cu.driver_standings(), p.table("driver_standings"), "race_year")
+            if "constructor_standings" in wanted:
+                write_partitioned(cu.constructor_standings(), p.table("constructor_standings"), "race_year")
+            if "calculated_race_results" in wanted:
+                write_partitioned(cu.scored(now), p.table("calculated_race_results"), "race_year")
         self._mark(d, "*")
 
     def replay(self, dates: list[str], now: _dt.datetime | None = None,
@@ -280,8 +289,4 @@ class RacingLake:
         return df.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def fact_state(lake: RacingLake, name: str) -> DataFrame:
-    return lake.processed.read(name)
-
-
-__all__ = ["RacingLake", "StopRequested", "MARTS", "STEPS", "utc_now", "fact_upsert_state", "latest_per_key"]
+__all__ = ["RacingLake", "StopRequested", "MARTS", "STEPS", "utc_now"]
