@@ -192,7 +192,7 @@ SPECS: dict[str, DatasetSpec] = {
     "lap_times": DatasetSpec(
         "lap_times", "fact",
         "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT",
-        "lap_times/lap_times_split_*.csv", "csv", _lap_times, keys=("race_id", "driver_id", "lap"),
+        "lap_times", "csv", _lap_times, keys=("race_id", "driver_id", "lap"),
         partition_by="race_id",
         processed_columns=("race_id", "driver_id", "lap", "position", "time", "milliseconds")
         + _LINEAGE,
@@ -201,7 +201,7 @@ SPECS: dict[str, DatasetSpec] = {
         "qualifying", "fact",
         "qualifyId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, "
         "position INT, q1 STRING, q2 STRING, q3 STRING",
-        "qualifying/qualifying_split_*.json", "json", _qualifying, keys=("qualify_id", "race_id"),
+        "qualifying", "json", _qualifying, keys=("qualify_id", "race_id"),
         partition_by="race_id",
         processed_columns=("qualify_id", "race_id", "driver_id", "constructor_id", "number",
                            "position", "q1", "q2", "q3") + _LINEAGE,

@@ -81,15 +81,29 @@ def write_snapshot(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def writer_count(spark: SparkSession) -> int:
+    """Tasks for a partitioned write: the shuffle width, at least one per core.
+
+    An explicit count keeps adaptive execution from merging a small input
+    into one task that would then create every partition folder alone.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
+def cluster_by(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Hash-clusters rows on the partition columns: one file per partition folder."""
+    return df.repartition(writer_count(df.sparkSession), *[F.col(c) for c in cols])
+
+
 def write_partitioned(df: DataFrame, table: str, by: str | list[str]) -> None:
     """Replaces a whole table, laid out in folders by ``by``.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few files and no partition is split across many small files.
+    Rows are clustered by the partition columns first, so each partition
+    folder gets one file and the folders are written by parallel tasks.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    (df.repartition(*[F.col(c) for c in cols]).write.mode("overwrite").format("parquet")
-       .partitionBy(*cols).saveAsTable(table))
+    cluster_by(df, cols).write.mode("overwrite").format("parquet").partitionBy(*cols).saveAsTable(table)
 
 
 def write_path(df: DataFrame, path: str, by: list[str] | None = None) -> None:
@@ -136,8 +150,10 @@ def append_rows(spark: SparkSession, df: DataFrame, table: str, ddl: str) -> Non
 def _insert_overwrite_dynamic(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     cols = spark.table(table).columns
+    parts = spark.catalog.listColumns(table.replace("`", ""))
+    by = [c.name for c in parts if c.isPartition]
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        df.select(*cols).write.insertInto(table, overwrite=True)
+        cluster_by(df.select(*cols), by).write.insertInto(table, overwrite=True)
 
 
 def replace_partitions(df: DataFrame, table: str, by: str) -> None:
@@ -150,7 +166,7 @@ def replace_partitions(df: DataFrame, table: str, by: str) -> None:
     if not spark.catalog.tableExists(table.replace("`", "")):
         write_partitioned(df, table, by)
         return
-    _insert_overwrite_dynamic(df.repartition(F.col(by)), table)
+    _insert_overwrite_dynamic(df, table)
 
 
 def drop_partitions(spark: SparkSession, table: str, by: str, values: DataFrame,

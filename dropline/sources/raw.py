@@ -65,9 +65,10 @@ class DropTables:
 class LandingFolders:
     """Raw datasets as delivered: ``<root>/<file_date>/<file>`` in CSV or JSON.
 
-    ``specs`` maps a dataset name to its landing spec (file glob, format,
-    DDL schema and reader options).  Schemas are applied on read; no parse
-    mode is set, so a malformed field becomes NULL and the row survives.
+    ``specs`` maps a dataset name to its landing spec (file, folder of split
+    files or glob, format, DDL schema and reader options).  Schemas are
+    applied on read; no parse mode is set, so a malformed field becomes NULL
+    and the row survives.  Leading and trailing spaces in CSV text are kept.
     """
 
     def __init__(self, spark: SparkSession, root: str, specs: dict):
@@ -80,6 +81,8 @@ class LandingFolders:
         folder = file_date if file_date else "*"
         path = f"{self.root}/{folder}/{spec.landing_file}"
         reader = self.spark.read.schema(spec.raw_ddl).options(**spec.landing_options)
+        if spec.landing_format == "csv":
+            reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         df = reader.format(spec.landing_format).load(path)
         date = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
         return df.withColumn("file_date", date)
