@@ -95,7 +95,11 @@ def championship_progression(race_results: DataFrame, races: DataFrame) -> DataF
     grid = (first.join(rounds, "race_year")
             .select("race_year", "driver_name",
                     F.explode(F.filter("rounds", lambda r: r >= F.col("first_round"))).alias("round")))
-    filled = grid.join(per_round, ["race_year", "round", "driver_name"], "left")
+    p = per_round.select(F.col("race_year").alias("_y"), F.col("round").alias("_r"),
+                         F.col("driver_name").alias("_n"), "pts")
+    cond = ((grid["race_year"] == p["_y"]) & (grid["round"] == p["_r"])
+            & grid["driver_name"].eqNullSafe(p["_n"]))
+    filled = grid.join(p, cond, "left").drop("_y", "_r", "_n")
     w = (Window.partitionBy("race_year", "driver_name").orderBy("round")
          .rowsBetween(Window.unboundedPreceding, 0))
     cum = filled.withColumn("points_to_date", F.sum("pts").over(w))

@@ -41,7 +41,8 @@ def dominant_drivers_ranked(scored: DataFrame, min_races: int = 50) -> DataFrame
 
 def top_driver_seasons(scored: DataFrame, k: int = 10, min_races: int = 50) -> DataFrame:
     """Per-season count, total and mean for the all-time top ``k`` drivers, ties at the cut kept."""
-    top = dominant_drivers_ranked(scored, min_races).where(F.col("driver_rank") <= k).select("driver_name")
-    rows = scored.join(top, "driver_name", "left_semi")
+    top = (dominant_drivers_ranked(scored, min_races).where(F.col("driver_rank") <= k)
+           .select(F.col("driver_name").alias("_top")))
+    rows = scored.join(top, scored["driver_name"].eqNullSafe(top["_top"]), "left_semi")
     return (score_stats(rows, ["race_year", "driver_name"], "calculated_points", 0)
             .orderBy(F.col("race_year").asc(), F.col("avg_points").desc()))
