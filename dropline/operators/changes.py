@@ -46,10 +46,14 @@ def keep_latest_group(df: DataFrame, group_cols: list[str], order_col: str = "fi
 
     Replacing a group's rows with each new batch that holds the group means
     the group ends with exactly the rows of its latest batch, repeats included.
+    The latest value per group is a partial (map-side) aggregate joined back,
+    so a very large group is never gathered into one task.  NULL group values
+    form one group.
     """
-    w = Window.partitionBy(*group_cols)
-    return (df.withColumn("__latest", F.max(order_col).over(w))
-              .where(F.col(order_col) == F.col("__latest")).drop("__latest"))
+    latest = df.groupBy(*group_cols).agg(F.max(order_col).alias("__latest"))
+    cond = reduce(lambda a, b: a & b,
+                  [df[c].eqNullSafe(latest[c]) for c in group_cols]) & (df[order_col] == latest["__latest"])
+    return df.join(latest, cond, "left_semi")
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:

@@ -31,7 +31,9 @@ from dropline.plans.racing.specs import DATASETS, DIMENSIONS, FACTS, SPECS
 from dropline.plans.racing.state import dimension_as_of, fact_batch
 from dropline.sinks.tables import (
     Zone,
+    cut_lineage,
     replace_partitions,
+    restrict_to_partitions,
     upsert_table,
     write_partitioned,
     write_snapshot,
@@ -151,23 +153,39 @@ class RacingLake:
                 for n in ("races", "circuits", "drivers", "constructors")}
         return {n: self.processed.read(n).select(*keep[n]).distinct() for n in keep}
 
+    def written_by(self, name: str, d: str) -> DataFrame:
+        """Rows drop ``d`` wrote to a fact table: the drop's prepared batch.
+
+        After a load these are exactly the stored rows whose ``file_date`` is
+        ``d``; reading them from the raw drop avoids scanning every partition
+        of the stored table for a non-partition column.
+        """
+        if self.strategy == "upsert":
+            return fact_batch(self.source, name, d, only_drop=True)
+        return SPECS[name].convert(self.source.read(name).where(F.col("file_date") == d))
+
     def mart_of_drop(self, d: str, now: _dt.datetime) -> DataFrame:
         dims = self._dims_now()
-        rows = self.processed.read("results").where(F.col("file_date") == d)
+        rows = self.written_by("results", d)
         return enrich_results(rows, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], now)
 
-    def full_race_results(self, now: _dt.datetime) -> DataFrame:
+    def full_race_results(self, now: _dt.datetime, seasons: DataFrame | None = None) -> DataFrame:
+        """Every stored result enriched with the current dimensions, optionally only
+        for some seasons (the results scan is then pruned to those seasons' races)."""
         dims = self._dims_now()
-        return enrich_results(self.processed.read("results"), dims["races"], dims["circuits"], dims["drivers"],
-                              dims["constructors"], now)
+        results = self.processed.read("results")
+        if seasons is not None:
+            races = dims["races"].join(seasons, "race_year", "left_semi").select("race_id")
+            results = restrict_to_partitions(results, races, "race_id")
+        return enrich_results(results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], now)
 
     def refresh_race_results(self, d: str, now: _dt.datetime) -> None:
         mart = self.mart_of_drop(d, now).select(*RACE_RESULTS_COLUMNS)
         upsert_table(mart, self.presentation.table("race_results"), ["race_id", "driver_name"], "race_year")
 
     def _touched_rows(self, d: str, now: _dt.datetime) -> DataFrame:
-        seasons = self.mart_of_drop(d, now).select("race_year").distinct()
-        return refresh_groups(self.full_race_results(now), seasons, ["race_year"])
+        seasons = cut_lineage(self.mart_of_drop(d, now).select("race_year").distinct())
+        return refresh_groups(self.full_race_results(now, seasons), seasons, ["race_year"])
 
     def refresh_driver_standings(self, d: str, now: _dt.datetime) -> DataFrame:
         rows = driver_standings(self._touched_rows(d, now))
@@ -184,7 +202,7 @@ class RacingLake:
         """Merges the drop's top-ten finishes: new keys inserted, matches updated."""
         from dropline.sinks.tables import merge_columns_table
         dims = self._dims_now()
-        rows = self.processed.read("results").where((F.col("file_date") == d) & (F.col("position") <= 10))
+        rows = self.written_by("results", d).where(F.col("position") <= 10)
         batch = (rows.join(dims["drivers"].select("driver_id", F.col("name").alias("driver_name")), "driver_id")
                  .join(dims["constructors"].select("constructor_id", F.col("name").alias("team_name")),
                        "constructor_id")

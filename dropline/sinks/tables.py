@@ -76,6 +76,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Most partition values a write collects to prune its target statically.
+MAX_PRUNE_VALUES = 20000
+
+
+def restrict_to_partitions(target: DataFrame, keys: DataFrame, by: str,
+                           max_values: int = MAX_PRUNE_VALUES) -> DataFrame:
+    """Rows of ``target`` in the partitions named by ``keys[by]``, reading only those.
+
+    A semi join alone does not prune a catalog table's folders here, so the
+    distinct partition values (never rows) are collected, up to
+    ``max_values``, and applied as a static partition filter.  Beyond that
+    bound the semi join is used and every folder is listed.
+    """
+    vals = [r[0] for r in keys.select(by).distinct().limit(max_values + 1).collect()]
+    if len(vals) <= max_values:
+        return target.where(F.col(by).isin(vals)) if vals else target.limit(0)
+    return target.join(keys.select(by).distinct(), by, "left_semi")
+
+
 def write_snapshot(df: DataFrame, table: str) -> None:
     """Replaces a whole table."""
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
@@ -215,8 +234,9 @@ def upsert_table(batch: DataFrame, table: str, keys: list[str], by: str,
     if not spark.catalog.tableExists(table.replace("`", "")):
         write_partitioned(source, table, by)
         return
+    source = cut_lineage(source)
     target = spark.table(table)
-    touched = target.join(source.select(by).distinct(), by, "left_semi")
+    touched = restrict_to_partitions(target, source, by)
     merged = merge_upsert(touched, source.select(*target.columns), keys)
     _insert_overwrite_dynamic(cut_lineage(merged), table)
 
@@ -267,7 +287,8 @@ def merge_columns_table(batch: DataFrame, table: str, keys: list[str], by: str,
         target = batch.select(*empty_cols).limit(0)
         del types
     else:
-        target = spark.table(table).join(batch.select(by).distinct(), by, "left_semi")
+        batch = cut_lineage(batch)
+        target = restrict_to_partitions(spark.table(table), batch, by)
     merged = merge_columns(target, batch, keys, update_cols, on_update, on_insert)
     if not spark.catalog.tableExists(table.replace("`", "")):
         write_partitioned(merged, table, by)

@@ -24,7 +24,12 @@ from dropline.operators.changes import dedupe_by_key
 from dropline.operators.conform import stamp_lineage
 from dropline.plans.racing.marts import driver_standings, enrich_results
 from dropline.plans.racing.specs import SPECS
-from dropline.sinks.tables import _insert_overwrite_dynamic, cut_lineage, write_partitioned
+from dropline.sinks.tables import (
+    _insert_overwrite_dynamic,
+    cut_lineage,
+    restrict_to_partitions,
+    write_partitioned,
+)
 
 
 def drop_stream(spark: SparkSession, folder: str, schema: StructType, drops_per_batch: int = 16) -> DataFrame:
@@ -56,7 +61,8 @@ def _merge_latest(table: str, batch: DataFrame, keys: list[str], by: str, newest
     if not spark.catalog.tableExists(table.replace("`", "")):
         base = batch.limit(0)
     else:
-        base = spark.table(table).join(batch.select(by).distinct(), by, "left_semi")
+        batch = cut_lineage(batch)
+        base = restrict_to_partitions(spark.table(table), batch, by)
     both = base.select(*batch.columns).withColumn("__src", F.lit(0)).unionByName(
         batch.withColumn("__src", F.lit(1)))
     order = F.col("file_date").desc() if newest else F.col("file_date").asc()
@@ -103,7 +109,8 @@ def pit_stop_keys_handler(table: str):
         if not spark.catalog.tableExists(table.replace("`", "")):
             write_partitioned(rows, table, "race_id")
             return
-        base = spark.table(table).join(rows.select("race_id").distinct(), "race_id", "left_semi")
+        rows = cut_lineage(rows)
+        base = restrict_to_partitions(spark.table(table), rows, "race_id")
         merged = base.select(*rows.columns).unionByName(rows).distinct()
         _insert_overwrite_dynamic(cut_lineage(merged), table)
 
