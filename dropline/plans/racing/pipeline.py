@@ -261,30 +261,35 @@ class RacingLake:
                  tables: tuple[str, ...] = STEPS) -> None:
         """Writes tables as a drop-by-drop replay up to ``d`` would leave them.
 
-        ``tables`` limits the tables written; the per-drop mart rows every
-        mart derives from are computed once and reused.
+        Every table here derives from the raw drops alone, so the writes are
+        independent of each other.  ``tables`` limits the tables written; the
+        per-drop rows all marts derive from are computed once and reused.
         """
         now = now or utc_now()
         wanted = set(tables) if marts else set(tables) - set(MARTS)
+        writes: list[Callable[[], None]] = []
         for n in DIMENSIONS:
             if n in wanted or wanted & set(MARTS):
-                self.load_dimension(n, d, now)
+                writes.append(lambda n=n: self.load_dimension(n, d, now))
         for n in FACTS:
             if n in wanted or (n == "results" and wanted & set(MARTS)):
                 if self.exists(n):
                     self.processed.drop_table(n)
-                self.load_fact(n, d, now, through=True)
+                writes.append(lambda n=n: self.load_fact(n, d, now, through=True))
         if wanted & set(MARTS):
             p = self.presentation
             cu = catchup.CatchUp(self.source, d)
-            if "race_results" in wanted:
-                write_partitioned(cu.race_results(now), p.table("race_results"), "race_year")
-            if "driver_standings" in wanted:
-                write_partitioned(cu.driver_standings(), p.table("driver_standings"), "race_year")
-            if "constructor_standings" in wanted:
-                write_partitioned(cu.constructor_standings(), p.table("constructor_standings"), "race_year")
-            if "calculated_race_results" in wanted:
-                write_partitioned(cu.scored(now), p.table("calculated_race_results"), "race_year")
+            mart_rows = {
+                "race_results": lambda: cu.race_results(now),
+                "driver_standings": cu.driver_standings,
+                "constructor_standings": cu.constructor_standings,
+                "calculated_race_results": lambda: cu.scored(now),
+            }
+            for m, rows in mart_rows.items():
+                if m in wanted:
+                    writes.append(lambda m=m, rows=rows: write_partitioned(rows(), p.table(m), "race_year"))
+        for write in writes:
+            write()
         self._mark(d, "*")
 
     def replay(self, dates: list[str], now: _dt.datetime | None = None,
