@@ -63,11 +63,18 @@ def scored_as_of(src: DropTables, d: str) -> DataFrame:
 # Read-only reports -----------------------------------------------------------
 
 def races_filtered(spark: SparkSession, folder: str, season: int = 2019, max_round: int = 5) -> DataFrame:
-    """Races of one season up to a round, from the processed races table."""
-    src = _src(spark, folder)
-    races = dimension_as_of(src, "races", last_drop(src))
-    return (races.where((F.col("race_year") == season) & (F.col("round") <= max_round))
-            .select("race_id", "race_year", "round", "circuit_id", "name", "race_timestamp"))
+    """Races of one season up to a round, from the processed races table.
+
+    The filter is SQL with bound parameters over a session view, so caller
+    values never become SQL text.
+    """
+    import uuid
+    src = _src(spark, folder)
+    view = f"races_{uuid.uuid4().hex[:10]}"
+    dimension_as_of(src, "races", last_drop(src)).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT race_id, race_year, round, circuit_id, name, race_timestamp FROM {view} "
+                     "WHERE race_year = :season AND round <= :max_round",
+                     args={"season": season, "max_round": max_round})
 
 
 def driver_points_by_year(spark: SparkSession, folder: str, seasons: tuple[int, ...] = (2019, 2020)) -> DataFrame:
