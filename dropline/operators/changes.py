@@ -29,7 +29,8 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "file_date") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "file_date",
+                   null_safe: bool = False) -> DataFrame:
     """The state a sequence of keyed upserts leaves behind, computed in one pass.
 
     Equivalent to merging the batches one at a time in ``order_col`` order
@@ -37,6 +38,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "file_date")
     batch that holds it.  Rows with a NULL key never match, so they all stay.
     Apply ``distinct()`` first where a batch's exact repeats count once.
     """
+    if null_safe:
+        return keep_latest_group(df, keys, order_col)
     keyed = keep_latest_group(df.where(~_any_null(keys)), keys, order_col)
     return keyed.unionByName(df.where(_any_null(keys)))
 
@@ -56,14 +59,25 @@ def keep_latest_group(df: DataFrame, group_cols: list[str], order_col: str = "fi
     return df.join(latest, cond, "left_semi")
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_semi") -> DataFrame:
+    """Semi (or anti) join on ``cols`` where NULL matches NULL."""
+    k = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols]).distinct()
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[f"__k_{c}"]) for c in cols])
+    return df.join(k, cond, how)
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Matched target rows take every source column; new keys are inserted.
 
     Target rows whose key the source lacks stay.  Source columns missing from
     the target's schema are an error; target columns missing from the source
-    become NULL on the new rows.
+    become NULL on the new rows.  With ``null_safe`` a NULL key matches a NULL
+    key, for tables that hold one row per key value, NULL included.
     """
-    kept = target.join(source.select(*keys).where(~_any_null(keys)), keys, "left_anti")
+    if null_safe:
+        kept = null_safe_semi(target, source, keys, "left_anti")
+    else:
+        kept = target.join(source.select(*keys).where(~_any_null(keys)), keys, "left_anti")
     return kept.unionByName(source, allowMissingColumns=True)
 
 

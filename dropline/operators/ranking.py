@@ -46,5 +46,6 @@ def touched_groups(batch: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def refresh_groups(all_rows: DataFrame, batch: DataFrame, cols: list[str]) -> DataFrame:
-    """All rows of the groups a batch touches: a semi join, so Spark can prune partitions."""
-    return all_rows.join(touched_groups(batch, cols), cols, "left_semi")
+    """All rows of the groups a batch touches (a NULL group value is a group too)."""
+    from dropline.operators.changes import null_safe_semi
+    return null_safe_semi(all_rows, touched_groups(batch, cols), cols)

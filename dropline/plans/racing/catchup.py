@@ -110,8 +110,9 @@ class CatchUp:
         base = self.written.drop(*[_snap_col(n) for n in _DIMS])
         years = self.src.read("races").select(F.col("raceId").cast("bigint").alias("race_id"),
                                               F.col("year").cast("int").alias("race_year")).distinct()
-        rows = (base.join(years, "race_id")
-                .join(points.select("race_year", "refresh_date"), "race_year")
+        pts = points.select(F.col("race_year").alias("__year"), "refresh_date")
+        with_year = base.join(years, "race_id")
+        rows = (with_year.join(pts, with_year["race_year"].eqNullSafe(pts["__year"])).drop("__year")
                 .where(F.col("file_date") <= F.col("refresh_date")))
         state = keep_latest_group(rows, ["result_id", "race_id", "refresh_date"], "file_date").drop("race_year")
         return enrich_per_snapshot(with_snapshot_dates(state, self.src, "refresh_date"), self.src)

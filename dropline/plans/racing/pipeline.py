@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.operators.changes import keep_latest_group
+from dropline.operators.changes import keep_latest_group, null_safe_semi
 from dropline.operators.conform import stamp_lineage
 from dropline.operators.ranking import refresh_groups
 from dropline.plans.racing import catchup
@@ -175,7 +175,7 @@ class RacingLake:
         dims = self._dims_now()
         results = self.processed.read("results")
         if seasons is not None:
-            races = dims["races"].join(seasons, "race_year", "left_semi").select("race_id")
+            races = null_safe_semi(dims["races"], seasons, ["race_year"]).select("race_id")
             results = restrict_to_partitions(results, races, "race_id")
         return enrich_results(results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], now)
 
@@ -195,7 +195,7 @@ class RacingLake:
     def refresh_constructor_standings(self, d: str, now: _dt.datetime) -> DataFrame:
         rows = constructor_standings(self._touched_rows(d, now))
         upsert_table(rows, self.presentation.table("constructor_standings"), ["team", "race_year"], "race_year",
-                     presorted=True)
+                     presorted=True, null_safe=True)
         return rows
 
     def refresh_scored(self, d: str, now: _dt.datetime) -> None:

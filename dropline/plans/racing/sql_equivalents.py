@@ -119,6 +119,14 @@ def _w(*ctes: str) -> str:
     return "WITH " + ",\n".join((LAST_DROP_CTE,) + ctes) + "\n"
 
 
+# The latest drop that carried results: the drop the standings refresh runs for.
+LAST_RESULTS_DROP_CTE = "last_drop AS (SELECT max(file_date) AS d FROM results)"
+
+
+def _w_results_drop(*ctes: str) -> str:
+    return "WITH " + ",\n".join((LAST_RESULTS_DROP_CTE,) + ctes) + "\n"
+
+
 RACES_FILTERED_SQL = _w(RACES_CTE.replace("SELECT DISTINCT", "SELECT")) + """
 SELECT race_id, race_year, round, circuit_id, name, race_timestamp FROM races_d
 WHERE race_year = 2019 AND round <= 5"""
@@ -144,7 +152,7 @@ SEASON_TEAM_POINTS_SQL = _w(RACE_RESULTS_FULL_CTES) + """
 SELECT race_year, team, CAST(sum(points) AS DOUBLE) AS total_points, count(DISTINCT driver_name) AS drivers,
     count(DISTINCT race_id) AS races FROM rr GROUP BY race_year, team"""
 
-DISTINCT_RACE_YEARS_SQL = _w(RACE_RESULTS_FULL_CTES) + """
+DISTINCT_RACE_YEARS_SQL = _w_results_drop(RACE_RESULTS_FULL_CTES) + """
 SELECT DISTINCT race_year FROM rr WHERE file_date = (SELECT max(file_date) FROM results)"""
 
 _DUP_KEYS = {
@@ -432,11 +440,13 @@ SELECT race_id, driver_id, stop, file_date, first_file_date FROM (
 
 _TOUCHED_SEASONS = """touched AS (SELECT DISTINCT race_year FROM rr WHERE file_date = (SELECT max(file_date) FROM results))"""
 
-DRIVER_STANDINGS_SQL = _w(RACE_RESULTS_FULL_CTES, _DRIVER_STANDINGS, _TOUCHED_SEASONS) + """
-SELECT * FROM dsr WHERE race_year IN (SELECT race_year FROM touched)"""
+DRIVER_STANDINGS_SQL = _w_results_drop(RACE_RESULTS_FULL_CTES, _DRIVER_STANDINGS, _TOUCHED_SEASONS) + """
+SELECT * FROM dsr WHERE race_year IN (SELECT race_year FROM touched)
+   OR (race_year IS NULL AND EXISTS (SELECT 1 FROM touched WHERE race_year IS NULL))"""
 
-CONSTRUCTOR_STANDINGS_SQL = _w(RACE_RESULTS_FULL_CTES, _CONSTRUCTOR_STANDINGS, _TOUCHED_SEASONS) + """
-SELECT * FROM csr WHERE race_year IN (SELECT race_year FROM touched)"""
+CONSTRUCTOR_STANDINGS_SQL = _w_results_drop(RACE_RESULTS_FULL_CTES, _CONSTRUCTOR_STANDINGS, _TOUCHED_SEASONS) + """
+SELECT * FROM csr WHERE race_year IN (SELECT race_year FROM touched)
+   OR (race_year IS NULL AND EXISTS (SELECT 1 FROM touched WHERE race_year IS NULL))"""
 
 QUARANTINE_ORPHAN_RESULTS_SQL = _w(RESULTS_STATE_CTES, RACES_CTE, DRIVERS_CTE, CONSTRUCTORS_CTE) + """
 SELECT result_id, race_id, driver_id, constructor_id, reason FROM (

@@ -91,8 +91,13 @@ def restrict_to_partitions(target: DataFrame, keys: DataFrame, by: str,
     """
     vals = [r[0] for r in keys.select(by).distinct().limit(max_values + 1).collect()]
     if len(vals) <= max_values:
-        return target.where(F.col(by).isin(vals)) if vals else target.limit(0)
-    return target.join(keys.select(by).distinct(), by, "left_semi")
+        present = [v for v in vals if v is not None]
+        cond = F.col(by).isin(present) if present else F.lit(False)
+        if len(present) < len(vals):
+            cond = cond | F.col(by).isNull()
+        return target.where(cond)
+    from dropline.operators.changes import null_safe_semi
+    return null_safe_semi(target, keys, [by])
 
 
 def write_snapshot(df: DataFrame, table: str) -> None:
@@ -220,24 +225,25 @@ def _sql_literal(v) -> str:
 
 
 def upsert_table(batch: DataFrame, table: str, keys: list[str], by: str,
-                 order_col: str = "file_date", presorted: bool = False) -> None:
+                 order_col: str = "file_date", presorted: bool = False, null_safe: bool = False) -> None:
     """Keyed upsert into a partitioned table: create on first load, merge afterwards.
 
     The batch may hold several drops: per key the row with the greatest
     ``order_col`` wins, which equals merging the drops one at a time in that
     order.  Only the partitions the batch touches are read and rewritten, so
     the keys must fix the partition (the partition column is a key or a
-    function of one).  A NULL key never matches and is always inserted.
+    function of one).  A NULL key never matches and is always inserted,
+    unless ``null_safe`` makes NULL match NULL.
     """
     spark = batch.sparkSession
-    source = batch if presorted else latest_per_key(batch, keys, order_col)
+    source = batch if presorted else latest_per_key(batch, keys, order_col, null_safe)
     if not spark.catalog.tableExists(table.replace("`", "")):
         write_partitioned(source, table, by)
         return
     source = cut_lineage(source)
     target = spark.table(table)
     touched = restrict_to_partitions(target, source, by)
-    merged = merge_upsert(touched, source.select(*target.columns), keys)
+    merged = merge_upsert(touched, source.select(*target.columns), keys, null_safe)
     _insert_overwrite_dynamic(cut_lineage(merged), table)
 
 

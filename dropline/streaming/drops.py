@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dropline.operators.changes import dedupe_by_key
+from dropline.operators.changes import dedupe_by_key, null_safe_semi
 from dropline.operators.conform import stamp_lineage
 from dropline.plans.racing.marts import driver_standings, enrich_results
 from dropline.plans.racing.specs import SPECS
@@ -142,7 +142,7 @@ def standings_handler(results_table: str, standings_table: str, dims: dict[str,
                    .select("race_year").distinct())
         stored = spark.table(results_table)
         rr = enrich_results(stored, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], now)
-        rows = driver_standings(rr.join(seasons, "race_year", "left_semi"))
+        rows = driver_standings(null_safe_semi(rr, seasons, ["race_year"]))
         if not spark.catalog.tableExists(standings_table.replace("`", "")):
             write_partitioned(rows, standings_table, "race_year")
         else:
