@@ -61,7 +61,7 @@ class RacingLake:
     merge) or ``"replace"`` (replace each race the drop holds).
     """
 
-    def __init__(self, spark: SparkSession, source, root: str | None = None, label: str = "ergast",
+    def __init__(self, spark: SparkSession, source, root: str | None = None, label: str = "feed",
                  name: str | None = None, strategy: str = "upsert"):
         self.spark = spark
         self.source = source
