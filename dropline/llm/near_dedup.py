@@ -1,26 +1,26 @@
 """Near-duplicate groups by HyperMinHash sketches, banding and verification on full shingle sets.
 
-The work is one pass over the texts, then joins on small rows:
+The work is one pass over the texts, joins on small rows, and one shuffle of the texts that have a
+similar one:
 
 1. every text becomes a sketch and a fingerprint of its shingle set; equal sets collapse to the
    smallest id before anything is compared, so a group of exact copies costs one row;
-2. bands of the sketch's registers give candidate buckets, and every member is compared with its
-   bucket's smallest id only, so a bucket costs as many pairs as it has members;
-3. what is still apart within a bucket after that is compared in blocks of sketches, so that no
-   link inside a bucket is lost;
-4. a pair goes to verification if its collision-corrected similarity estimate allows the
-   threshold, and becomes a link only if the full shingle sets confirm it.
+2. bands of the sketch's registers give candidate buckets, and every member is linked with its
+   bucket's smallest id only, so a bucket costs as many pairs as it has members; the pairs whose
+   estimated similarity is not far off join texts into families;
+3. within a family, the collision-corrected estimate picks the pairs that may reach the threshold,
+   and full shingle sets confirm them.  A family too large for one block is first compared with its
+   smallest id; what that leaves apart is compared block by block, so no link is lost.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropline.llm import hyperminhash as hm
@@ -30,10 +30,12 @@ from dropline.llm.storage import written
 
 #: Bands of eight registers: two texts with similarity 0.85 share no band in 4 of 100,000 cases.
 BANDS = 32
-#: Standard errors by which an estimate may fall short of the threshold before a pair is dropped.
+#: Standard errors by which an estimate may fall short before a pair is dropped.
 MARGIN = 5.0
-#: Sketches compared at once when the rest of a bucket is compared in blocks.
-BLOCK = 512
+#: Estimated similarity from which texts that share a bucket belong to one family.
+FAMILY = 0.5
+#: Shingles of the texts compared in one block.
+BLOCK = 400_000
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,77 +69,137 @@ def _lowest(n_a: np.ndarray, n_b: np.ndarray, threshold: float) -> np.ndarray:
     return threshold - MARGIN * np.sqrt(threshold * (1 - threshold) / np.maximum(filled, 1.0))
 
 
-def _promising(threshold: float):
+def _related(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            n_a, n_b = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
+            agree = (_matrix(batch.column("registers_a")) == _matrix(batch.column("registers_b"))).mean(axis=1)
+            keep = hm.jaccard(agree, n_a, n_b) >= np.minimum(FAMILY, _lowest(n_a, n_b, FAMILY + 0.2))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(
+                pa.array(keep))
+
+
+class _Block:
+    """Texts of a family with their sketches and shingle sets, and the groups they form so far."""
+
+    def __init__(self, rows: list[dict]):
+        self.ids = [r["doc_id"] for r in rows]
+        self.registers = np.frombuffer(b"".join(r["registers"] for r in rows), np.uint16).reshape(-1, hm.BUCKETS)
+        self.sets = shingle_sets([r["text"] for r in rows])
+        self.n = np.array([len(s) for s in self.sets])
+        self.starts = np.cumsum(self.n) - self.n
+        self.known, self.codes = np.unique(np.concatenate(self.sets), return_inverse=True)
+
+    def shared(self, shingles: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """How many of ``shingles`` each of the given texts has."""
+        if len(among) < 16:
+            return np.array([overlap(self.sets[j], shingles) for j in among], np.int64)
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        held = np.zeros(len(self.known), np.int32)
+        held[at[self.known[at] == shingles]] = 1
+        return np.add.reduceat(held[self.codes], self.starts)[among].astype(np.int64)
+
+    def similar(self, other: _Block, i: int, among: np.ndarray, percent: int) -> np.ndarray:
+        """Those of ``among``, places in ``self``, whose sets reach the threshold with text i of ``other``."""
+        n, mine, threshold = self.n[among], int(other.n[i]), percent / 100
+        among = among[np.minimum(n, mine) >= threshold * np.maximum(n, mine)]
+        if not len(among):
+            return among
+        n, sizes = self.n[among].astype(float), np.full(len(among), float(mine))
+        score = hm.jaccard((self.registers[among] == other.registers[i]).mean(axis=1), sizes, n)
+        among = among[score >= _lowest(sizes, n, threshold)]
+        shared = self.shared(other.sets[i], among)
+        return among[100 * shared >= percent * (self.n[among] + mine - shared)]
+
+
+def _within(percent: int):
+    """Links inside whole families, at most one fewer than a group has texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                n_a, n_b = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
-                agree = (_matrix(batch.column("registers_a")) == _matrix(batch.column("registers_b"))).mean(axis=1)
-                keep = ((hm.jaccard(agree, n_a, n_b) >= _lowest(n_a, n_b, threshold))
-                        & (np.minimum(n_a, n_b) >= threshold * np.maximum(n_a, n_b)))
-                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(
-                    pa.array(keep))
+            for row in batch.to_pylist():
+                block = _Block(sorted(row["members"], key=lambda r: r["doc_id"]))
+                group = np.arange(len(block.ids))
+                links = []
+                for i in range(1, len(group)):
+                    for j in block.similar(block, i, np.arange(i), percent):
+                        if group[j] != group[i]:
+                            links.append((block.ids[i], block.ids[j]))
+                            group[group == group[i]] = group[j]
+                yield _pairs(links)
     return run
 
 
-def _apart(threshold: float):
-    """Pairs of two blocks of a bucket that lie in different groups so far and may be similar."""
+def _across(percent: int):
+    """Links between the texts a large family's smallest id leaves apart and the whole family."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                left, right = ([np.array([m[k] for m in row[side]]) for k in ("id", "component", "n")]
-                               + [np.frombuffer(b"".join(m["registers"] for m in row[side]), np.uint16)
-                                  .reshape(-1, hm.BUCKETS)] for side in ("minor", "members"))
-                found: list[tuple[int, int]] = []
-                for i in range(len(left[0])):
-                    keep = (right[1] != left[1][i]) & (np.minimum(right[2], left[2][i])
-                                                       >= threshold * np.maximum(right[2], left[2][i]))
-                    if keep.any():
-                        n = right[2][keep].astype(float)
-                        mine = np.full(len(n), float(left[2][i]))
-                        score = hm.jaccard((right[3][keep] == left[3][i]).mean(axis=1), mine, n)
-                        other = right[0][keep][score >= _lowest(mine, n, threshold)]
-                        found += [(max(left[0][i], o), min(left[0][i], o)) for o in other]
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(p[k]) for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+                apart, members = _Block(row["apart"]), _Block(row["members"])
+                everyone, links = np.arange(len(members.ids)), []
+                joined = np.array([r["joined"] for r in row["members"]])
+                for i, own in enumerate(apart.ids):
+                    found = members.similar(apart, i, everyone, percent)
+                    # One link to the group around the smallest id is as good as many.
+                    main = found[joined[found]]
+                    links += [(own, members.ids[j]) for j in [*main[:1], *found[~joined[found]]]
+                              if members.ids[j] != own]
+                yield _pairs(links)
     return run
 
 
-def _confirmed(percent: int):
+def _with_smallest(percent: int):
+    """Whether a text reaches the threshold with the smallest id of its family."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: OrderedDict[int, np.ndarray] = OrderedDict()
-
-        def sets(ids: list[int], texts: list[str]) -> list[np.ndarray]:
-            new = {i: t for i, t in zip(ids, texts, strict=True) if i not in known}
-            known.update(zip(new, shingle_sets(list(new.values())), strict=True))
-            out = [known[i] for i in ids]
-            while len(known) > 256:
-                known.popitem(last=False)
-            return out
-
+        known: dict[int, np.ndarray] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                a, b = ([*map(int, part.column(c).to_pylist())] for c in ("a", "b"))
-                left, right = sets(a, part.column("text_a").to_pylist()), sets(b, part.column("text_b").to_pylist())
-                keep = [100 * (n := overlap(x, y)) >= percent * (len(x) + len(y) - n)
-                        for x, y in zip(left, right, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(
-                    pa.array(keep, pa.bool_()))
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                family = part.column("family").to_pylist()
+                new = {f: i for i, f in enumerate(family) if f not in known}
+                if new:
+                    texts = part.column("root_text").take(pa.array(list(new.values()))).to_pylist()
+                    known = dict(zip(new, shingle_sets(texts), strict=True)) | {f: known[f] for f in family if f in known}
+                keep = []
+                for f, s in zip(family, shingle_sets(part.column("text").to_pylist()), strict=True):
+                    n = overlap(known[f], s)
+                    keep.append(100 * n >= percent * (len(s) + len(known[f]) - n))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("family")],
+                                                 names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = texts.join(involved, "doc_id", "left_semi")
-    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.mapInArrow(_confirmed(percent), "a long, b long")
-
-
-def near_duplicates(docs: DataFrame, doc_id: str | Column = "doc_id", text: str | Column = "text",
+def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([int(p[k]) for p in links], pa.int64()) for k in (0, 1)],
+                                      names=["a", "b"])
+
+
+def _links(docs: DataFrame, firsts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` inside families, enough to connect whatever belongs together."""
+    schema = "a long, b long"
+    rows = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).join(firsts, "doc_id")
+    sizes = rows.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    rows = docs.join(rows.join(sizes, "family"), "doc_id")
+    member = F.struct("doc_id", "text", "registers")
+    small = (rows.where("blocks = 1").groupBy("family").agg(F.collect_list(member).alias("members"))
+             .select("members").mapInArrow(_within(percent), schema))
+
+    large = written(rows.where("blocks > 1").drop("n"), "families")
+    roots = large.where("doc_id = family").select("family", F.col("text").alias("root_text"))
+    stars = written(large.where("doc_id <> family").join(roots, "family").select("doc_id", "family", "text", "root_text")
+                    .mapInArrow(_with_smallest(percent), schema), "links")
+    near = stars.select(F.col("a").alias("doc_id"), F.lit(True).alias("joined"))
+    large = (large.join(near, "doc_id", "left")
+             .withColumn("joined", F.coalesce("joined", F.col("doc_id") == F.col("family")))
+             .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
+    whole = large.groupBy("family", "part").agg(
+        F.collect_list(F.struct("doc_id", "text", "registers", "joined")).alias("members"))
+    apart = large.where("not joined").groupBy("family", "part").agg(F.collect_list(member).alias("apart"))
+    across = (apart.drop("part").join(whole.drop("part"), "family").select("apart", "members")
+              .mapInArrow(_across(percent), schema))
+    return small.union(stars).union(across)
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     percent: int = 85) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -147,43 +209,25 @@ def near_duplicates(docs: DataFrame, doc_id: str | Column = "doc_id", text: str
     A null id takes part in nothing and keeps a null component and ``kept`` true.  Repeated rows
     give repeated results.  Other columns of ``docs`` are ignored.
     """
-    col = lambda c: F.col(c) if isinstance(c, str) else c
-    docs = docs.select(col(doc_id).cast("long").alias("doc_id"), col(text).alias("text"))
-    threshold = percent / 100
+    docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     features = written(docs.mapInArrow(_features, "doc_id long, n_shingles long, print binary, registers binary"),
                        "sketches")
     linkable = features.where("n_shingles > 0 and doc_id is not null")
     classes = linkable.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     firsts = written(linkable.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                     .select("doc_id", F.col("n_shingles").alias("n"), "registers").dropDuplicates(["doc_id"]), "firsts")
+                     .select("doc_id", F.col("n_shingles").alias("n"), "registers"), "firsts")
 
     bands = firsts.select("doc_id", "registers").mapInArrow(_bands, "band long, id long")
-    buckets = bands.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    members = written(bands.join(buckets, "band"), "buckets")
-    stars = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    side = lambda s: firsts.select(F.col("doc_id").alias(s), F.col("n").alias(f"n_{s}"),
-                                   F.col("registers").alias(f"registers_{s}"))
-    likely = written(stars.join(side("a"), "a").join(side("b"), "b")
-                     .mapInArrow(_promising(threshold), "a long, b long"), "candidates")
-    links = written(_verified(likely, docs, percent), "links")
-    groups = connected_components(links)
-
-    # Buckets that still hold several groups: all but the leader's group against the whole bucket.
-    placed = (members.where("size > 2").join(groups, "id", "left")
-              .select("band", "id", "leader", "size", F.coalesce("component", "id").alias("component")))
-    mixed = (placed.groupBy("band").agg(F.max(F.when(F.col("id") == F.col("leader"), F.col("component"))).alias("main"),
-                                        F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("band", "main"))
-    rest = (placed.join(mixed, "band").where("id <> leader").join(firsts.withColumnRenamed("doc_id", "id"), "id")
-            .withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK))))
-    member = F.struct("id", "component", "n", "registers")
-    members_of = rest.groupBy("band", "part").agg(F.collect_list(member).alias("members"))
-    minor_of = (rest.where("component <> main").groupBy("band", "part").agg(F.collect_list(member).alias("minor"))
-                .drop("part"))
-    more = (minor_of.join(members_of, "band").select("minor", "members")
-            .mapInArrow(_apart(threshold), "a long, b long").distinct())
-    more = written(_verified(written(more, "candidates"), docs, percent), "links")
-    groups = connected_components(links.union(more))
+    leaders = bands.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("other")).where("b < other")
+    stars = bands.join(leaders.select("band", "b"), "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+
+    def side(name: str) -> DataFrame:
+        return firsts.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"),
+                             F.col("registers").alias(f"registers_{name}"))
+
+    families = connected_components(stars.join(side("a"), "a").join(side("b"), "b")
+                                    .mapInArrow(_related, "a long, b long"))
+    groups = connected_components(_links(docs, firsts, families, percent))
 
     classes = (classes.join(groups, classes["first_id"] == groups["id"], "left")
                .select("print", F.coalesce("component", "first_id").alias("component")))

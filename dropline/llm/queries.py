@@ -6,7 +6,10 @@ Each function takes a session and the folder that holds the tables as ``<name>.p
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dropline.llm import quality_rules
+from dropline.llm.mixing import mix
 from dropline.llm.near_dedup import near_duplicates
 from dropline.llm.storage import table
 
@@ -14,3 +17,18 @@ from dropline.llm.storage import table
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate group and whether it is the one that stays."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measurements, failure bits and verdict under the default policy."""
+    rows = quality_rules.ledger(table(spark, folder, "documents").select("doc_id", "text"))
+    base = ~quality_rules.passes(quality_rules.BASE)
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       base.alias("base_failed"),
+                       (~base & quality_rules.passes(quality_rules.DEFAULT)).alias("kept"), "failed")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    return mix(table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", F.col("taken").cast("long"), "source", "copies")
