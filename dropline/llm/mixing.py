@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropline.llm.running import running_total
+from dropline.llm.storage import written
 
 GOLDEN = 0.6180339887498949
 #: A schedule has about this many slots, whatever the size of the corpus.
 SLOTS = 1 << 20
 #: No block is smaller than this many tokens.
 LEAST_BLOCK = 16
+#: Documents of a source that are put in order together.
+PART = 2000
 #: Stretches of [0, 1) by which slots find their source with an equality join.
 CELLS = 4096
 
@@ -56,7 +59,7 @@ def source_targets(sizes: DataFrame, weights: Column | None = None, most: int =
 
 
 def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """``(slot, source, turn)``: which source each slot takes, and its how manieth slot that is, from 0."""
+    """``(slot, source, turn)``: which source each slot takes, and how many slots that source had before."""
     order = Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())
     high = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum("target").over(Window.partitionBy(F.lit(0)))
@@ -82,13 +85,14 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     documents without words are taken 0 words and 0 times.  A null source is a source.  Repeated
     rows count as documents of their own, and the result depends on the rows only, not on their order.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"))
+    rows = written(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+                               word_count(text).alias("size")), "sizes")
     sums = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(sums.select("source", "source_size"), most=most)
     total, largest = sums.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
     block = max(LEAST_BLOCK, -(-total // SLOTS))
     slots = -(-total // block)
-    parts = max(1, largest // 20_000)
+    parts = max(1, largest // PART)
 
     shuffled = F.xxhash64("doc_id", F.lit(seed))
     lined = running_total(rows.withColumn("_key", shuffled), "source", F.pmod("_key", F.lit(parts)),

@@ -49,7 +49,7 @@ class _Powers:
         return cls.up, cls.down
 
 
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start offset of every word of ``data``, which begins and ends with white space."""
     raw = np.frombuffer(data, np.uint8)
     space = _SPACE[raw]
@@ -79,7 +79,7 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
 
 
 def _sets(texts: list[bytes], width: int) -> list[np.ndarray]:
-    codes, start = _word_hashes(b" " + b" ".join(texts) + b" ")
+    codes, start = word_hashes(b" " + b" ".join(texts) + b" ")
     bounds = np.cumsum([1] + [len(t) + 1 for t in texts])
     first = np.searchsorted(start, bounds).tolist()
     n = len(codes)

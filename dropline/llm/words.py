@@ -1,19 +1,21 @@
-"""Numbering of the distinct words of many texts, so that per-word work is done once.
+"""Per-word results computed once per distinct word and gathered per text.
 
-Texts repeat words, so models that depend on single words (language scores, embeddings,
-subword ids) are evaluated per distinct word and gathered per text.
+Texts repeat words, so models that depend on single words (language scores, embeddings, subword
+ids) are evaluated on a worker's distinct words only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
-#: Distinct words kept per batch; a batch closes early when it is reached.
+#: Distinct words a Python worker remembers before it starts afresh.
 MAX_WORDS = 300_000
-#: Bytes of text after which a batch closes.
-MAX_TEXT = 24_000_000
+#: Characters of text handled at once; a longer text is handled alone.
+MAX_TEXT = 4_000_000
 
 
 class Numbering(dict):
@@ -27,30 +29,39 @@ class Numbering(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def bounded(rows: Iterator[tuple], text_at: int, size: int = MAX_TEXT) -> Iterator[list[tuple]]:
-    """Rows in lists of at most about ``size`` characters of text (one text at least)."""
-    held, n = [], 0
-    for row in rows:
-        held.append(row)
-        n += len(row[text_at] or "") + 100
-        if n >= size:
-            yield held
-            held, n = [], 0
-    if held:
-        yield held
+class WordTable:
+    """Rows of ``evaluate`` for every distinct word seen, found by the word's number."""
 
+    def __init__(self, evaluate: Callable[[list[str]], np.ndarray], limit: int = MAX_WORDS):
+        self.evaluate, self.limit = evaluate, limit
+        self.numbers, self.rows = Numbering(), None
 
-def spans(lengths: list[int]) -> np.ndarray:
-    """Start offsets of consecutive runs of the given lengths, with the end last."""
-    out = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=out[1:])
-    return out
+    def codes(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The numbers of each text's white-space separated words; ``rows`` then covers them."""
+        if len(self.numbers) > self.limit:
+            self.numbers, self.rows = Numbering(), None
+        out = [self.numbers.codes(t.split() if t else []) for t in texts]
+        done = 0 if self.rows is None else len(self.rows)
+        new = list(islice(self.numbers, done, None))
+        if new or self.rows is None:
+            rows = self.evaluate(new)
+            self.rows = rows if self.rows is None else np.concatenate((self.rows, rows))
+        return out
+
+
+def parts(batch: pa.RecordBatch, text: str = "text", size: int = MAX_TEXT) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most about ``size`` bytes of text each, one row at least."""
+    column = batch.column(text)
+    lengths = np.asarray(pa.compute.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), np.int64) + 64
+    group = (np.cumsum(lengths) - lengths) // size
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(edges, edges[1:], strict=False):
+        if b > a:
+            yield batch.slice(a, b - a)
 
 
 def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices ``starts[i] .. starts[i] + lengths[i] - 1`` for every i, one after another."""
-    total = int(lengths.sum())
-    if not total:
-        return np.empty(0, np.int64)
     ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
