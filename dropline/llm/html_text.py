@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from dropline.llm.words import parts
 
@@ -163,17 +164,20 @@ def main_text(page: str | None) -> str:
     return " ".join(b.text for b in found if root is None or root in b.within)
 
 
-def extract(pages: DataFrame, key: str = "page_id", source: str = "html") -> DataFrame:
-    """``(key, text)``: the main text of every page.
+def extract(pages: DataFrame, source: str = "html") -> DataFrame:
+    """``pages`` with ``text``, the main text of every page, in place of ``source``.
 
     A null or empty page, or one without text outside boilerplate, gives an empty text.  Every row
-    gives one row; other columns are ignored.
+    gives one row and keeps its other columns.
     """
+    kept = [c for c in pages.columns if c not in (source, "text")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, source):
                 texts = [main_text(p) for p in part.column(source).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(key), pa.array(texts, pa.string())], names=[key, "text"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(texts, pa.string())],
+                                                 names=[*kept, "text"])
 
-    kind = pages.schema[key].dataType.simpleString()
-    return pages.select(key, source).mapInArrow(run, f"{key} {kind}, text string")
+    rows = pages.select(*kept, source)
+    return rows.mapInArrow(run, T.StructType([*(rows.schema[c] for c in kept), T.StructField("text", T.StringType())]))

@@ -44,10 +44,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    pages = table(spark, folder, "pages")
-    texts = html_text.extract(pages)
-    return texts.join(pages.select("page_id", "url"), "page_id").select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    texts = html_text.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Distinct words a Python worker remembers before it starts afresh.
 MAX_WORDS = 300_000
@@ -52,7 +53,7 @@ class WordTable:
 def parts(batch: pa.RecordBatch, text: str = "text", size: int = MAX_TEXT) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with at most about ``size`` bytes of text each, one row at least."""
     column = batch.column(text)
-    lengths = np.asarray(pa.compute.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), np.int64) + 64
+    lengths = np.asarray(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), np.int64) + 64
     group = (np.cumsum(lengths) - lengths) // size
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for a, b in zip(edges, edges[1:], strict=False):
