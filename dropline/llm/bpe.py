@@ -26,8 +26,8 @@ from dropline.llm.words import Numbering, parts, ragged_take
 
 FILE = "word_bpe_49k.json"
 #: Bytes of text whose new words are merged together, and distinct words a worker remembers.
-PART = 16_000_000
-MAX_WORDS = 500_000
+PART = 10_000_000
+MAX_WORDS = 400_000
 #: What Python takes for white space though Unicode's White_Space property doesn't.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _WHITE = regex.compile(r"[^\t-\r\x20\x85\xa0  -     　]+")

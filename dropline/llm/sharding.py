@@ -42,7 +42,7 @@ class SlotMap:
             for slot in sorted(own, key=lambda s: (-sizes[s], s)):
                 if total[shard] <= goal * (1 + slack):
                     break
-                if 0 < sizes[slot] <= total[shard] - goal:
+                if 0 < sizes[slot] <= 2 * (total[shard] - goal):
                     total[shard] -= sizes[slot]
                     loose.append(slot)
         out = list(self.shards)
