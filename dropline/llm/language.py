@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropline.llm.fitting import fit_in_task
 from dropline.llm.words import WordTable, parts
 
 FILE = "byte_bpe_multi_50k.tiktoken"
@@ -159,17 +161,19 @@ def fit(counts: dict[str, dict[str, int]], pieces: list[bytes], rounds: int = 4)
 
 def train(labelled: DataFrame, pieces: list[bytes], texts: int = SAMPLE_TEXTS,
           words: int = SAMPLE_WORDS) -> LanguageModel:
-    """A model from ``(doc_id, text, lang)``: word counts of ``texts`` rows chosen by the hash of their id,
-    the ``words`` most frequent words of each language."""
-    sample = (labelled.where("lang is not null and text is not null")
+    """A model from ``(doc_id, text, lang)``: the ``words`` most frequent words of each language in ``texts``
+    rows chosen by the hash of their id."""
+    sample = (labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts))
-    found = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    totals = found.groupBy("lang", "word").agg(F.count("*").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    counts: dict[str, dict[str, int]] = {}
-    for r in totals.withColumn("place", place).where(F.col("place") <= words).collect():
-        counts.setdefault(r.lang, {})[r.word] = r.n
-    return fit(counts, pieces)
+
+    def on_rows(rows: list[dict]) -> LanguageModel:
+        counts: dict[str, Counter] = {}
+        for row in rows:
+            counts.setdefault(row["lang"], Counter()).update(_LETTERS.findall(row["text"].lower()))
+        ranked = {lang: sorted(own.items(), key=lambda c: (-c[1], c[0])) for lang, own in counts.items()}
+        return fit({lang: dict(own[:words]) for lang, own in ranked.items()}, pieces)
+
+    return fit_in_task(sample, on_rows)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
