@@ -38,10 +38,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "file_date",
     batch that holds it.  Rows with a NULL key never match, so they all stay.
     Apply ``distinct()`` first where a batch's exact repeats count once.
     """
-    if null_safe:
-        return keep_latest_group(df, keys, order_col)
-    keyed = keep_latest_group(df.where(~_any_null(keys)), keys, order_col)
-    return keyed.unionByName(df.where(_any_null(keys)))
+    newest = F.rank().over(Window.partitionBy(*keys).orderBy(F.col(order_col).desc()))
+    kept = F.col("__r") == 1
+    return df.withColumn("__r", newest).where(kept if null_safe else kept | _any_null(keys)).drop("__r")
 
 
 def keep_latest_group(df: DataFrame, group_cols: list[str], order_col: str = "file_date") -> DataFrame:

@@ -253,7 +253,7 @@ VALIDATION_COLUMNS = {
 
 def _parses(text, kind: str):
     if kind == "int":
-        return text.rlike(_INTEGER_TEXT)
+        return text.rlike(_INTEGER_TEXT) & F.trim(text).try_cast("int").isNotNull()
     if kind == "double":
         return text.rlike(_DECIMAL_TEXT)
     if kind == "date":

@@ -50,7 +50,7 @@ class StopRequested(RuntimeError):
 
 
 def utc_now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
 
 
 class RacingLake:

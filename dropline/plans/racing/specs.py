@@ -179,7 +179,7 @@ SPECS: dict[str, DatasetSpec] = {
                            "position", "position_text", "position_order", "points", "laps", "time",
                            "milliseconds", "fastest_lap", "rank", "fastest_lap_time",
                            "fastestlap_speed") + _LINEAGE,
-        raw_keys=("resultId",)),
+        raw_keys=("resultId", "raceId")),
     "pit_stops": DatasetSpec(
         "pit_stops", "fact",
         "raceId BIGINT, driverId BIGINT, stop STRING, lap INT, time STRING, duration STRING, "
@@ -205,7 +205,7 @@ SPECS: dict[str, DatasetSpec] = {
         partition_by="race_id",
         processed_columns=("qualify_id", "race_id", "driver_id", "constructor_id", "number",
                            "position", "q1", "q2", "q3") + _LINEAGE,
-        landing_options={"multiLine": "true"}, raw_keys=("qualifyId",)),
+        landing_options={"multiLine": "true"}, raw_keys=("qualifyId", "raceId")),
 }
 
 DIMENSIONS = ("circuits", "races", "constructors", "drivers")

@@ -76,10 +76,11 @@ def _fact_state(alias: str, table: str, cols: str, keys: list[str]) -> str:
             f"FROM {alias}_conv) WHERE file_date = mx OR {nulls})")
 
 
-LAP_TIMES_STATE_CTES = _fact_state(
-    "lt", "lap_times",
-    "CAST(raceId AS BIGINT) AS race_id, CAST(driverId AS BIGINT) AS driver_id, lap, position, time, milliseconds",
-    ["race_id", "driver_id", "lap"])
+# One row per race, driver and lap: of the latest drop's rows the one with the lowest time.
+LAP_TIMES_STATE_CTES = """lt_state AS (SELECT CAST(raceId AS BIGINT) AS race_id, CAST(driverId AS BIGINT) AS driver_id,
+    lap, position, time, milliseconds, file_date FROM lap_times WHERE file_date <= (SELECT d FROM last_drop)
+    QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap
+        ORDER BY file_date DESC, milliseconds NULLS LAST, position NULLS FIRST, time NULLS FIRST) = 1)"""
 
 PIT_STOPS_STATE_CTES = _fact_state(
     "ps", "pit_stops",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropline.operators.changes import dedupe_by_key, keep_latest_group, latest_per_key
+from dropline.operators.changes import dedupe_by_key, latest_per_key
 from dropline.plans.racing.specs import DATASETS, SPECS
 from dropline.sources.raw import rows_up_to, snapshot_as_of
 
@@ -49,8 +49,9 @@ def fact_batch(source, name: str, d: str | None = None, only_drop: bool = False,
     or of the drops after ``after``), prepared as each drop's upsert load prepares them.
 
     Results keep one row per race and driver per drop, the lowest result id
-    (NULL drivers of one race form one group); the other facts count a drop's
-    exact repeats once.
+    (NULL drivers of one race form one group).  Lap times keep one row per race, driver
+    and lap, the one with the lowest time.  The other facts count a drop's exact repeats
+    once.  Rows are dealt out by race, which serves every later step on the fact's keys.
     """
     raw = source.read(name)
     if d is not None:
@@ -59,8 +60,11 @@ def fact_batch(source, name: str, d: str | None = None, only_drop: bool = False,
         raw = raw.where(F.col("file_date") > after)
     df = SPECS[name].convert(raw)
     if name == "results":
-        return dedupe_by_key(df, ["file_date", "race_id", "driver_id"], [F.col("result_id").asc()])
-    return df.distinct()
+        return dedupe_by_key(df.repartition("race_id"), ["file_date", "race_id", "driver_id"], [F.col("result_id").asc()])
+    if name == "lap_times":
+        return dedupe_by_key(df.repartition("race_id", "driver_id", "lap"), ["file_date", "race_id", "driver_id", "lap"],
+                             [F.col("milliseconds").asc_nulls_last()])
+    return df.repartition(*SPECS[name].keys).distinct()
 
 
 def fact_upsert_state(source, name: str, d: str) -> DataFrame:
@@ -68,12 +72,6 @@ def fact_upsert_state(source, name: str, d: str) -> DataFrame:
     return latest_per_key(fact_batch(source, name, d), list(SPECS[name].keys), "file_date")
 
 
-def fact_replace_state(source, name: str, d: str) -> DataFrame:
-    """A fact table after race-replacing loads of every drop on or before ``d``."""
-    df = SPECS[name].convert(rows_up_to(source.read(name), d))
-    return keep_latest_group(df, ["race_id"], "file_date")
-
-
 def snapshot_for_each_drop(drops: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Maps each drop date to the latest snapshot date on or before it.
 
@@ -87,8 +85,3 @@ def snapshot_for_each_drop(drops: DataFrame, snapshots: DataFrame) -> DataFrame:
     w = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     return (tagged.withColumn("snapshot_date", F.last("s", ignorenulls=True).over(w))
                   .select(F.col("d").alias("file_date"), "snapshot_date"))
-
-
-def dimension_all_snapshots(source, name: str) -> DataFrame:
-    """Every snapshot of a dimension, converted, exact repeats counted once."""
-    return SPECS[name].convert(source.read(name)).distinct()

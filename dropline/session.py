@@ -41,13 +41,15 @@ def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
     Written tables and reliable checkpoints live below it.  When the setting is
-    absent (a bare local session), a private temporary folder is registered as
-    the checkpoint directory; a cluster always names a shared folder.
+    absent in a local session, a private temporary folder is registered as the
+    checkpoint directory; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="dropline-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import uuid
+from itertools import islice
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,28 +77,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Most partition values a write collects to prune its target statically.
-MAX_PRUNE_VALUES = 20000
+def restrict_to_partitions(target: DataFrame, keys: DataFrame, by: str) -> DataFrame:
+    """Rows of ``target`` in the partitions that ``keys[by]`` names, reading only those.
 
-
-def restrict_to_partitions(target: DataFrame, keys: DataFrame, by: str,
-                           max_values: int = MAX_PRUNE_VALUES) -> DataFrame:
-    """Rows of ``target`` in the partitions named by ``keys[by]``, reading only those.
-
-    A semi join alone does not prune a catalog table's folders here, so the
-    distinct partition values (never rows) are collected, up to
-    ``max_values``, and applied as a static partition filter.  Beyond that
-    bound the semi join is used and every folder is listed.
+    An equality semi join whose key side is filtered lets Spark prune the target's folders at run
+    time, whatever the number of partitions; only the least and greatest value reach the driver.
+    ``keys`` is read twice, so cut its lineage first.  A NULL value names the NULL partition.
     """
-    vals = [r[0] for r in keys.select(by).distinct().limit(max_values + 1).collect()]
-    if len(vals) <= max_values:
-        present = [v for v in vals if v is not None]
-        cond = F.col(by).isin(present) if present else F.lit(False)
-        if len(present) < len(vals):
-            cond = cond | F.col(by).isNull()
-        return target.where(cond)
-    from dropline.operators.changes import null_safe_semi
-    return null_safe_semi(target, keys, [by])
+    low, high, nulls = keys.agg(F.min(by), F.max(by), F.count_if(F.col(by).isNull())).first()
+    wanted = keys.select(F.col(by).alias("__touched")).where(F.col("__touched").between(low, high)).distinct()
+    rows = target.join(wanted, F.col(by) == F.col("__touched"), "left_semi")
+    return rows.unionByName(target.where(F.col(by).isNull())) if nulls else rows
 
 
 def write_snapshot(df: DataFrame, table: str) -> None:
@@ -200,11 +190,13 @@ def drop_partitions(spark: SparkSession, table: str, by: str, values: DataFrame,
     ``values`` holds the partition values (one column).  Only partition
     values travel to the driver, never rows; they are sent as DDL in chunks.
     """
-    vals = [r[0] for r in values.distinct().collect()]
-    for i in range(0, len(vals), chunk):
-        specs = ", ".join(f"PARTITION ({by} = {_sql_literal(v)})" for v in vals[i:i + chunk])
+    dropped = 0
+    found = (r[0] for r in values.distinct().toLocalIterator())
+    while part := list(islice(found, chunk)):
+        specs = ", ".join(f"PARTITION ({by} = {_sql_literal(v)})" for v in part)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    return len(vals)
+        dropped += len(part)
+    return dropped
 
 
 def reload_partitions(df: DataFrame, table: str, by: str, partitions: DataFrame) -> None:
@@ -247,16 +239,6 @@ def upsert_table(batch: DataFrame, table: str, keys: list[str], by: str,
     _insert_overwrite_dynamic(cut_lineage(merged), table)
 
 
-def upsert_unpartitioned(batch: DataFrame, table: str, keys: list[str]) -> None:
-    """Keyed upsert for a small unpartitioned table (rewrites the table)."""
-    spark = batch.sparkSession
-    if not spark.catalog.tableExists(table.replace("`", "")):
-        write_snapshot(batch, table)
-        return
-    merged = cut_lineage(merge_upsert(spark.table(table), batch, keys))
-    write_snapshot(merged, table)
-
-
 def temp_view(df: DataFrame, name: str) -> str:
     df.createOrReplaceTempView(name)
     return name

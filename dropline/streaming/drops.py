@@ -53,7 +53,7 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
 def _merge_latest(table: str, batch: DataFrame, keys: list[str], by: str, newest: bool = True) -> None:
     """Order-insensitive keyed merge of a batch into a partitioned table.
 
-    Per key the rows with the latest (``newest``) or earliest drop date win;
+    Per key one row with the latest (``newest``) or earliest drop date wins;
     at equal dates the batch's rows replace the stored ones, so a repeated
     batch changes nothing.  Only partitions the batch touches are rewritten.
     """
@@ -66,8 +66,9 @@ def _merge_latest(table: str, batch: DataFrame, keys: list[str], by: str, newest
     both = base.select(*batch.columns).withColumn("__src", F.lit(0)).unionByName(
         batch.withColumn("__src", F.lit(1)))
     order = F.col("file_date").desc() if newest else F.col("file_date").asc()
-    w = Window.partitionBy(*keys).orderBy(order, F.col("__src").desc())
-    kept = both.withColumn("__r", F.dense_rank().over(w)).where("__r = 1").drop("__r", "__src")
+    ties = [F.col(c).asc_nulls_last() for c in sorted(batch.columns, key=lambda c: c != "milliseconds")]
+    w = Window.partitionBy(*keys).orderBy(order, F.col("__src").desc(), *ties)
+    kept = both.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r", "__src")
     if not spark.catalog.tableExists(table.replace("`", "")):
         write_partitioned(kept, table, by)
     else:

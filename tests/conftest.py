@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from dropline.session import local_session  # noqa: E402
+from dropline.session import local_session
 
 
 @pytest.fixture(scope="session")
