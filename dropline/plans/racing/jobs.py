@@ -344,7 +344,7 @@ def quarantine_orphan_results(spark: SparkSession, folder: str) -> DataFrame:
     from dropline.plans.racing.marts import enrich_results
     write_partitioned(enrich_results(accepted, dims["races"], dims["circuits"], dims["drivers"],
                                      dims["constructors"], now),
-                      lake.presentation.table("race_results"), "race_year")
+                      lake.presentation.table("race_results"), "race_year", spread="race_id")
     return lake.processed.read("results_quarantine")
 
 
@@ -368,7 +368,7 @@ def race_results_full(spark: SparkSession, folder: str) -> DataFrame:
     for n in ("races", "circuits", "drivers", "constructors"):
         lake.load_dimension(n, d, now)
     lake.load_fact("results", d, now, through=True)
-    write_partitioned(lake.full_race_results(now), lake.presentation.table("race_results"), "race_year")
+    write_partitioned(lake.full_race_results(now), lake.presentation.table("race_results"), "race_year", spread="race_id")
     return lake.presentation.read("race_results").select(*RACE_RESULTS_COLUMNS)
 
 
@@ -498,7 +498,7 @@ def _history_lake(spark, folder) -> tuple[RacingLake, str]:
     lake = _lake(spark, folder)
     table = lake.processed.table("results_history")
     rows = results_history_rows(lake.source, last_drop(lake.source))
-    rows.repartition("_version").write.mode("append").format("parquet").partitionBy("_version").saveAsTable(table)
+    write_partitioned(rows, table, "_version", spread="result_id")
     return lake, table
 
 
@@ -558,7 +558,7 @@ def expire_history(spark, folder, retention_days: int = 7):
     last_at = h.agg(F.max("_changed_at")).first()[0]
     cutoff = last_at - _dt.timedelta(days=retention_days)
     folded = cut_lineage(hist.expire_history(h, cutoff))
-    write_partitioned(folded, table, "_version")
+    write_partitioned(folded, table, "_version", spread="result_id")
     return hist.change_history(spark.table(table))
 
 

@@ -110,14 +110,17 @@ def cluster_by(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.repartition(writer_count(df.sparkSession), *[F.col(c) for c in cols])
 
 
-def write_partitioned(df: DataFrame, table: str, by: str | list[str]) -> None:
+def write_partitioned(df: DataFrame, table: str, by: str | list[str], spread: str | None = None) -> None:
     """Replaces a whole table, laid out in folders by ``by``.
 
     Rows are clustered by the partition columns first, so each partition
-    folder gets one file and the folders are written by parallel tasks.
+    folder gets one file and the folders are written by parallel tasks.  When
+    one partition may hold much of the table, ``spread`` names a column by
+    whose ranges several tasks share it.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    cluster_by(df, cols).write.mode("overwrite").format("parquet").partitionBy(*cols).saveAsTable(table)
+    rows = df.repartitionByRange(writer_count(df.sparkSession), *cols, spread) if spread else cluster_by(df, cols)
+    rows.write.mode("overwrite").format("parquet").partitionBy(*cols).saveAsTable(table)
 
 
 def write_path(df: DataFrame, path: str, by: list[str] | None = None) -> None:

@@ -53,6 +53,14 @@ def test_snapshot_partitioned_and_views(spark, zone):
     assert spark.table(view).count() == 1
 
 
+def test_large_partition_is_written_by_several_tasks(spark, zone):
+    df = spark.range(2000).withColumn("version", F.when(F.col("id") < 1900, 1).otherwise(2))
+    write_partitioned(df, zone.table("wide"), "version", spread="id")
+    stored = zone.read("wide")
+    assert bag(stored, "id", "version") == bag(df, "id", "version")
+    assert stored.where("version = 1").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_external_tables_keep_files(spark, zone):
     df = spark.createDataFrame([(1, "x, y"), (2, "z")], "id BIGINT, v STRING")
     path = tempfile.mkdtemp(prefix="ext-") + "/data"
