@@ -176,29 +176,41 @@ def train(labelled: DataFrame, pieces: list[bytes], texts: int = SAMPLE_TEXTS,
     return fit_in_task(sample, on_rows)
 
 
+#: Share of a text's words from which a language counts as one of the text's languages.
+SHARE = 0.2
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for whole texts.
+    """``(doc_id, lang_pred, score, languages)`` for whole texts.
 
     ``score`` is the probability of the predicted language among the learned ones, all equally
-    likely beforehand.  Null texts and texts without a letter are ``und`` with score 0; so is
+    likely beforehand.  ``languages`` are those in which at least ``SHARE`` of the words are likeliest,
+    as a text may quote another language.  Null texts and texts without a letter are ``und`` with score 0 and no languages; so is
     everything if no language was learned.  Every row gives one row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, names = WordTable(model.score_words), np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             for part in parts(batch):
-                labels, scores = [], []
+                labels, scores, held = [], [], []
                 for codes in table.codes(part.column("text").to_pylist()):
-                    total = table.rows[codes].sum(axis=0)
+                    words = table.rows[codes]
+                    total = words.sum(axis=0)
                     if total[-1] and len(total) > 1:
                         best = int(total[:-1].argmax())
                         labels.append(names[best])
                         scores.append(float(1 / np.exp(np.minimum(total[:-1] - total[best], 0)).sum()))
+                        likeliest = words[words[:, -1] > 0, :-1].argmax(axis=1)
+                        share = np.bincount(likeliest, minlength=len(names) - 1) / len(likeliest)
+                        held.append(names[:-1][share >= SHARE].tolist())
                     else:
                         labels.append(UNDETERMINED)
                         scores.append(0.0)
+                        held.append([])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(labels, pa.string()),
-                                                  pa.array(scores, pa.float64())], names=["doc_id", "lang_pred", "score"])
+                                                  pa.array(scores, pa.float64()),
+                                                  pa.array(held, pa.list_(pa.string()))],
+                                                 names=["doc_id", "lang_pred", "score", "languages"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, languages array<string>")

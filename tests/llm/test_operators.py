@@ -200,12 +200,14 @@ def test_languages_on_held_out_texts(spark):
     for i in range(120):
         lang = "aa" if i % 2 else "bb"
         rows.append((i, " ".join("".join(rng.choices(stems[lang], k=rng.randrange(1, 4))) for _ in range(40)), lang))
-    table = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 ... 34", "bb"), (902, "x" * 5000, None)],
+    table = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 ... 34", "bb"), (902, "x" * 5000, None),
+                                   (903, " ".join(["the with"] * 20 + ["und der keit"] * 20), "aa")],
                                   "doc_id long, text string, lang string")
     model = language.train(table.where("doc_id < 80 or doc_id >= 900"), language.read_pieces())
     got = {r.doc_id: r for r in language.identify(table, model).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows)
     assert got[900].lang_pred == got[901].lang_pred == "und" and got[902].lang_pred in ("aa", "bb")
+    assert got[903].languages == ["aa", "bb"] and got[900].languages == []
 
 
 def test_forward_pass_sums_all_segmentations():
