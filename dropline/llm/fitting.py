@@ -8,10 +8,21 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Model = TypeVar("Model")
 
 
+def sample_by_hash(rows: DataFrame, n: int, key: str = "doc_id") -> DataFrame:
+    """The ``n`` rows whose ``key`` has the smallest hash, or all if there are fewer.
+
+    Hashes alone find the cut, so only the texts of the sample are shuffled, however many rows there are.
+    """
+    place = F.xxhash64(key)
+    last = rows.select(place.alias("place")).orderBy("place").limit(n).agg(F.max("place")).first()[0]
+    return rows.where(F.lit(False) if last is None else place <= last).orderBy(place, key).limit(n)
+
+
 def fit_in_task(sample: DataFrame, fit: Callable[[list[dict]], Model]) -> Model:
     """``fit`` applied to the rows of ``sample``, which must be bounded; only the model returns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropline.llm.fitting import fit_in_task
+from dropline.llm.fitting import fit_in_task, sample_by_hash
 from dropline.llm.words import WordTable, parts
 
 FILE = "byte_bpe_multi_50k.tiktoken"
@@ -163,8 +163,8 @@ def train(labelled: DataFrame, pieces: list[bytes], texts: int = SAMPLE_TEXTS,
           words: int = SAMPLE_WORDS) -> LanguageModel:
     """A model from ``(doc_id, text, lang)``: the ``words`` most frequent words of each language in ``texts``
     rows chosen by the hash of their id."""
-    sample = (labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts))
+    rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sample = sample_by_hash(rows, texts)
 
     def on_rows(rows: list[dict]) -> LanguageModel:
         counts: dict[str, Counter] = {}

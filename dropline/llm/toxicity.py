@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropline.llm.fitting import fit_in_task
+from dropline.llm.fitting import fit_in_task, sample_by_hash
 from dropline.llm.shingles import word_hashes
 from dropline.llm.words import WordTable, parts, ragged_take
 
@@ -284,8 +284,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30, ridge: float = 0.1
 
 def train(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> Network:
     """A network from ``(doc_id, text, toxic)``: at most ``texts`` rows of each label, chosen by the hash of their id."""
-    clean, toxic = (labelled.where(F.col("toxic") == label).where("text is not null").select("doc_id", "text", "toxic")
-                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts) for label in (0, 1))
+    rows = labelled.where("text is not null").select("doc_id", "text", "toxic")
+    clean, toxic = (sample_by_hash(rows.where(F.col("toxic") == label), texts) for label in (0, 1))
 
     def on_rows(rows: list[dict]) -> Network:
         rows = sorted(rows, key=lambda r: (str(r["doc_id"]), r["text"]))

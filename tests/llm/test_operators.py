@@ -10,8 +10,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dropline.llm import bpe, html_text, hyperminhash, language, mixing, quality_rules, sharding, toxicity
+from dropline.llm.fitting import sample_by_hash
 from dropline.llm.components import connected_components
 from dropline.llm.licences import scan_licences
 from dropline.llm.near_dedup import near_duplicates
@@ -262,3 +264,11 @@ def test_remainders_cover_null_ids(spark):
     from dropline.llm.queries import remainder
 
     assert spark.createDataFrame([(None,), (5,)], "doc_id long").where(remainder(3).isNull()).count() == 0
+
+
+def test_sample_by_hash_equals_a_full_sort(spark):
+    rows = spark.range(500).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).repartition(7)
+    want = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(20).collect()]
+    assert [r.doc_id for r in sample_by_hash(rows, 20).collect()] == want
+    assert sample_by_hash(rows, 1000).count() == 500
+    assert sample_by_hash(rows.where("doc_id < 0"), 20).count() == 0
