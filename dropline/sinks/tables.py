@@ -145,6 +145,21 @@ def register_external(spark: SparkSession, table: str, location: str, fmt: str,
               + (f"OPTIONS ({opts}) " if opts else "") + f"LOCATION '{location}'")
 
 
+def register_drop_folders(spark: SparkSession, table: str, root: str, ddl: str, fmt: str, options: dict[str, str],
+                          folders: dict[str, str], chunk: int = 500) -> None:
+    """An external table over files in folders below ``root``, each the partition of its ``file_date``.
+
+    Nothing is copied, a filter on ``file_date`` reads only those folders, and dropping the table
+    leaves the files.
+    """
+    opts = ", ".join(f"{_sql_literal(k)} {_sql_literal(v)}" for k, v in {**options, "path": root}.items())
+    spark.sql(f"CREATE TABLE {table} ({ddl}, file_date STRING) USING {fmt} OPTIONS ({opts}) PARTITIONED BY (file_date)")
+    found = iter(folders.items())
+    while part := list(islice(found, chunk)):
+        specs = " ".join(f"PARTITION (file_date = {_sql_literal(d)}) LOCATION {_sql_literal(p)}" for d, p in part)
+        spark.sql(f"ALTER TABLE {table} ADD {specs}")
+
+
 def create_table_as(df: DataFrame, table: str) -> None:
     """Materialises a query as a new table; fails if the table exists."""
     df.write.mode("errorifexists").format("parquet").saveAsTable(table)

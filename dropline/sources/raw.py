@@ -14,7 +14,10 @@ for partitioned layouts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -62,27 +65,65 @@ class DropTables:
         return self.spark.read.parquet(self.path(name))
 
 
+#: How delivered CSV is read: quotes inside a value are doubled, outer blanks belong to it.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 class LandingFolders:
-    """Raw datasets as delivered: ``<root>/<file_date>/<file>`` in CSV or JSON.
+    """Raw datasets as delivered: one folder per drop with CSV or JSON files.
 
     ``specs`` maps a dataset name to its landing spec (file, folder of split
-    files or glob, format, DDL schema and reader options).  Schemas are
-    applied on read; no parse mode is set, so a malformed field becomes NULL
-    and the row survives.  Leading and trailing spaces in CSV text are kept.
+    files or glob, format, DDL schema and reader options); ``layout`` says where
+    a dataset's files of one drop lie below ``root``.  Schemas are applied on
+    read; no parse mode is set, so a malformed field becomes NULL and the row
+    survives.  Empty CSV text is NULL; leading and trailing spaces are kept.
     """
 
-    def __init__(self, spark: SparkSession, root: str, specs: dict):
+    def __init__(self, spark: SparkSession, root: str, specs: dict, layout: str = "{file_date}/{file}",
+                 drop: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = specs
+        self.layout = layout
+        self.drop = drop
+
+    def only(self, file_date: str) -> LandingFolders:
+        """The same folders, of which one drop's is read and no other listed."""
+        return LandingFolders(self.spark, self.root, self.specs, self.layout, file_date)
+
+    def path(self, name: str, file_date: str = "*") -> str:
+        place = self.layout.format(file_date=file_date, file=self.specs[name].landing_file, name=name)
+        return f"{self.root}/{place}"
+
+    def drops(self, name: str) -> list[str]:
+        """Dates of the drops that hold a dataset, from the names of its files alone."""
+        files = _if_found(lambda: self.spark.read.format("binaryFile").load(self.path(name)))
+        if files is None:
+            return []
+        return sorted(r[0] for r in files.select(_drop_date(F.col("path"))).distinct().collect())
 
     def read(self, name: str, file_date: str | None = None) -> DataFrame:
-        spec = self.specs[name]
-        folder = file_date if file_date else "*"
-        path = f"{self.root}/{folder}/{spec.landing_file}"
-        reader = self.spark.read.schema(spec.raw_ddl).options(**spec.landing_options)
-        if spec.landing_format == "csv":
-            reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        df = reader.format(spec.landing_format).load(path)
-        date = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
-        return df.withColumn("file_date", date)
+        """A dataset's rows with their ``file_date``; none if no file of it was delivered."""
+        spec, drop = self.specs[name], file_date or self.drop
+        csv = spec.landing_format == "csv"
+        reader = (self.spark.read.format(spec.landing_format).schema(spec.raw_ddl)
+                  .options(**spec.landing_options, **(CSV_OPTIONS if csv else {})))
+        df = _if_found(lambda: reader.load(self.path(name, drop or "*")))
+        if df is None:
+            return self.spark.createDataFrame([], spec.raw_ddl).withColumn("file_date", F.lit(drop).cast("string"))
+        columns = [F.nullif(c, F.lit("")).alias(c) if csv and t == "string" else F.col(c) for c, t in df.dtypes]
+        return df.select(*columns, (F.lit(drop) if drop else _drop_date(F.col("_metadata.file_path"))).alias("file_date"))
+
+
+def _drop_date(path: Column) -> Column:
+    """The date in the last folder name that ends with one."""
+    return F.regexp_extract(path, r"^.*[/=](\d{4}-\d{2}-\d{2})/", 1)
+
+
+def _if_found(load: Callable[[], DataFrame]) -> DataFrame | None:
+    try:
+        return load()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropline.plans.racing.specs import DATASETS, SPECS
-from dropline.sources.landing import export_landing_files, publish_drops
+from dropline.sources.landing import EXPORT_LAYOUT, export_landing_files, publish_drops
 from dropline.sources.raw import DropTables, LandingFolders, snapshot_as_of
 
 
@@ -22,13 +22,16 @@ def _bag(df, cols):
 @pytest.mark.parametrize("name", DATASETS)
 def test_landing_round_trip(spark, tables, name):
     raw = tables.read(name)
-    first = raw.agg(F.min("file_date")).first()[0]
     root = tempfile.mkdtemp(prefix="landing-")
-    export_landing_files(raw, root, SPECS[name], first)
-    back = LandingFolders(spark, root, SPECS).read(name, first)
+    export_landing_files(raw, root, SPECS[name], rows_per_file=40)
+    source = LandingFolders(spark, root, SPECS, EXPORT_LAYOUT)
+    dates = sorted(r[0] for r in raw.select("file_date").distinct().collect())
+    assert source.drops(name) == dates
+    back = source.read(name)
+    assert source.only(dates[0]).read(name).count() == raw.where(F.col("file_date") == dates[0]).count()
     cols = [c for c in raw.columns if c != "url"] if name in ("circuits", "races") else raw.columns
     cols = [c for c in cols if c in back.columns]
-    want = raw.where(F.col("file_date") == first)
+    want = raw
     if SPECS[name].landing_format == "csv":
         # CSV cannot tell an empty string from a missing value.
         want = want.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
