@@ -385,14 +385,14 @@ def _after_marts_of_latest(spark, folder, mart):
 def driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Driver standings of every season the latest results drop touches, replacing those seasons."""
     lake, d, now = _after_marts_of_latest(spark, folder, "driver_standings")
-    return cut_lineage(lake.refresh_driver_standings(d, now)).select(
+    return lake.refresh_driver_standings(d, now).select(
         "driver_name", "race_year", "driver_nationality", "team", "total_points", "wins", "rank")
 
 
 def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Team standings of every season the latest results drop touches, upserted by team and season."""
     lake, d, now = _after_marts_of_latest(spark, folder, "constructor_standings")
-    return cut_lineage(lake.refresh_constructor_standings(d, now))
+    return lake.refresh_constructor_standings(d, now)
 
 
 def scored_results_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,12 +188,12 @@ class RacingLake:
         return refresh_groups(self.full_race_results(now, seasons), seasons, ["race_year"])
 
     def refresh_driver_standings(self, d: str, now: _dt.datetime) -> DataFrame:
-        rows = driver_standings(self._touched_rows(d, now))
+        rows = cut_lineage(driver_standings(self._touched_rows(d, now)))
         replace_partitions(rows, self.presentation.table("driver_standings"), "race_year")
         return rows
 
     def refresh_constructor_standings(self, d: str, now: _dt.datetime) -> DataFrame:
-        rows = constructor_standings(self._touched_rows(d, now))
+        rows = cut_lineage(constructor_standings(self._touched_rows(d, now)))
         upsert_table(rows, self.presentation.table("constructor_standings"), ["team", "race_year"], "race_year",
                      presorted=True, null_safe=True)
         return rows
