@@ -17,6 +17,8 @@ from dropline.llm.storage import table, written
 
 #: A text is dropped for its language only if its label claims another one with this certainty.
 CERTAIN = 0.99
+#: Percentage of shared shingles from which two documents are near duplicates.
+SIMILAR = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +45,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near duplicates, the one with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    copies = near_duplicates(docs, percent=SIMILAR).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -28,11 +28,12 @@ from dropline.llm.components import connected_components
 from dropline.llm.shingles import overlap, shingle_sets
 from dropline.llm.storage import written
 
-#: Bands of eight registers: two texts with similarity 0.85 share no band in 4 of 100,000 cases.
-BANDS = 32
+#: Chance that two texts right at the threshold share no band.
+MISSED = 5e-5
 #: Standard errors by which an estimate may fall short before a pair is dropped.
 MARGIN = 5.0
-#: Estimated similarity from which texts that share a bucket belong to one family.
+#: Estimated similarity from which texts that share a bucket belong to one family, or less if two texts
+#: that both reach the threshold with a third can be less similar.
 FAMILY = 0.5
 #: Shingles of the texts compared in one block.
 BLOCK = 400_000
@@ -50,13 +51,26 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_shingles", "print", "registers"])
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            registers = _matrix(batch.column("registers"))
-            keys = np.concatenate([hm.band_keys(row, BANDS) for row in registers])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS))], names=["band", "id"])
+def band_width(percent: int) -> int:
+    """Registers of a band: the most with which texts at the threshold are missed in ``MISSED`` cases at most."""
+    return next((w for w in range(hm.BUCKETS, 1, -1)
+                 if (1 - (percent / 100) ** w) ** (hm.BUCKETS // w) <= MISSED), 1)
+
+
+def _bands(percent: int):
+    """The keys of every text's bands."""
+    width = band_width(percent)
+    bands = hm.BUCKETS // width
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                registers = _matrix(batch.column("registers"))[:, :bands * width]
+                keys = np.concatenate([hm.band_keys(row, bands) for row in registers])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(np.repeat(batch.column("doc_id").to_numpy(), bands))],
+                    names=["band", "id"])
+    return run
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -69,14 +83,19 @@ def _lowest(n_a: np.ndarray, n_b: np.ndarray, threshold: float) -> np.ndarray:
     return threshold - MARGIN * np.sqrt(threshold * (1 - threshold) / np.maximum(filled, 1.0))
 
 
-def _related(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            n_a, n_b = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
-            agree = (_matrix(batch.column("registers_a")) == _matrix(batch.column("registers_b"))).mean(axis=1)
-            keep = hm.jaccard(agree, n_a, n_b) >= np.minimum(FAMILY, _lowest(n_a, n_b, FAMILY + 0.2))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(
-                pa.array(keep))
+def _related(percent: int):
+    """Pairs similar enough to be of one family."""
+    both = max(0.0, 2 * percent / 100 - 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                n_a, n_b = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
+                agree = (_matrix(batch.column("registers_a")) == _matrix(batch.column("registers_b"))).mean(axis=1)
+                keep = hm.jaccard(agree, n_a, n_b) >= np.minimum(FAMILY, _lowest(n_a, n_b, both))
+                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(
+                    pa.array(keep))
+    return run
 
 
 class _Block:
@@ -217,7 +236,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     firsts = written(linkable.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                      .select("doc_id", F.col("n_shingles").alias("n"), "registers"), "firsts")
 
-    bands = firsts.select("doc_id", "registers").mapInArrow(_bands, "band long, id long")
+    bands = firsts.select("doc_id", "registers").mapInArrow(_bands(percent), "band long, id long")
     leaders = bands.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("other")).where("b < other")
     stars = bands.join(leaders.select("band", "b"), "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
 
@@ -226,7 +245,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              F.col("registers").alias(f"registers_{name}"))
 
     families = connected_components(stars.join(side("a"), "a").join(side("b"), "b")
-                                    .mapInArrow(_related, "a long, b long"))
+                                    .mapInArrow(_related(percent), "a long, b long"))
     groups = connected_components(_links(docs, firsts, families, percent))
 
     classes = (classes.join(groups, classes["first_id"] == groups["id"], "left")

@@ -12,11 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dropline.llm import bpe, html_text, hyperminhash, language, mixing, quality_rules, sharding, toxicity
 from dropline.llm.fitting import sample_by_hash
 from dropline.llm.components import connected_components
 from dropline.llm.licences import scan_licences
-from dropline.llm.near_dedup import near_duplicates
+from dropline.llm.near_dedup import band_width, near_duplicates
 from dropline.llm.nearest import nearest
 from dropline.llm.shingles import overlap, shingle_sets
 
@@ -67,6 +68,25 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(got[i].kept == (group[i] == i) for i in got)
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    rng, rows = random.Random(11), []
+    for i in range(0, 40, 2):
+        base = words(rng, 504, 10 ** 6)
+        rows += [(i, " ".join(base)), (i + 1, " ".join([*base[:450], *words(rng, 54, 10 ** 6)]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    similarity = [len(a & b) / len(a | b) for a, b in ((shingled(rows[i][1]), shingled(rows[i + 1][1]))
+                                                       for i in range(0, 40, 2))]
+    assert all(0.8 <= s < 0.85 for s in similarity)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_bands_miss_hardly_any_pair_at_the_threshold(percent):
+    width = band_width(percent)
+    assert (1 - (percent / 100) ** width) ** (hyperminhash.BUCKETS // width) < 1e-4
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
