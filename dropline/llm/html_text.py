@@ -3,8 +3,9 @@
 The blocks of text on a page are grouped by their path of tags from the root.  A path's ratio is
 the text and the punctuation its blocks hold on average: menus and notices repeat short blocks
 without sentences, articles have long ones.  Both ratios are smoothed along the page and fused into
-one score, and the blocks above the page's threshold show where the article is.  The smallest
-element that holds nearly all of their text gives the result, headings and short paragraphs included.
+one score, and the blocks above the page's threshold are the article.  The smallest element that holds
+nearly all of their text is taken whole, headings and short paragraphs included; blocks outside it
+are added with the parts of the page that they stand in.
 """
 
 from __future__ import annotations
@@ -42,8 +43,11 @@ MARKS = frozenset("""ad ads advert advertisement advertising adsense sponsor spo
 #: Opening one of these ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-#: Share of the selected text that the chosen element must hold.
+#: Share of the selected text in the element that is taken whole.
 HELD = 0.9
+#: Elements that a page's text is arranged in.
+GROUPS = frozenset("article main section div td body html".split())
+_PROSE = re.compile(r"(?:^|/)(?:h[1-6]|p)$")
 
 
 @dataclass
@@ -157,11 +161,24 @@ def main_text(page: str | None) -> str:
     total = sum(len(b.text) for b, own in zip(found, chosen, strict=True) if own)
     # Elements are numbered as they open, so the last one that holds enough is the smallest.  A part
     # of an article that holds nearly all of it is still only a part.
-    enough = [n for n, size in held.items() if size >= HELD * total]
-    articles = [n for n in enough if tags[n] in ("article", "main")]
-    groups = [n for n in enough if tags[n] in ("article", "main", "body", "div", "section", "td", "html")]
-    root = max(articles or groups, default=None)
-    return " ".join(b.text for b in found if root is None or root in b.within)
+    enough = [n for n, size in held.items() if size >= HELD * total and tags[n] in GROUPS]
+    root = max([n for n in enough if tags[n] in ("article", "main")] or enough, default=None)
+    if root is None:
+        return " ".join(b.text for b in found)
+    whole, above = {root}, {n for b in found if root in b.within for n in b.within if n < root}
+    for block, own in zip(found, chosen, strict=True):
+        if own and root not in block.within:
+            around = [n for n in block.within if tags[n] in GROUPS and n not in above]
+            whole.update([n for n in around if tags[n] in ("article", "main")][-1:] or around[-1:])
+    taken = chosen | np.array([not whole.isdisjoint(b.within) for b in found])
+    prose = np.array([bool(_PROSE.search(b.path)) for b in found])
+    # Headings and paragraphs between two parts belong to the text, and so do headings right before it.
+    first, last = np.flatnonzero(taken)[[0, -1]]
+    taken[first:last] |= prose[first:last]
+    while first and re.search(r"h[1-6]$", found[first - 1].path):
+        first -= 1
+        taken[first] = True
+    return " ".join(b.text for b, own in zip(found, taken, strict=True) if own)
 
 
 def extract(pages: DataFrame, source: str = "html") -> DataFrame:

@@ -120,6 +120,15 @@ def test_main_text():
         "", "", "", "plain text", "cut"]
 
 
+@pytest.mark.parametrize("outer, inner", [("div", "section"), ("main", "article"), ("div", "article"), ("div", "div")])
+def test_main_text_keeps_every_part(outer, inner):
+    long, short = ["This is a sentence, and it is long enough; really."] * 23, ["The last part, which is short, counts too."] * 2
+    one, two = ("".join(f"<p>{s}</p>" for s in own) for own in (long, short))
+    page = (f"<body><ul><li>Home</li><li>News</li></ul><{outer}><h1>Title</h1><{inner}>{one}</{inner}><h2>More</h2>"
+            f"<{inner}>{two}</{inner}></{outer}><ul><li>Terms</li></ul></body>")
+    assert html_text.main_text(page) == " ".join(["Title", *long, "More", *short])
+
+
 def test_extract_keeps_columns(spark):
     rows = spark.createDataFrame([(1, "u", "<p>x</p>", "old"), (2, None, None, "old")],
                                  "page_id long, url string, html string, text string")
