@@ -33,13 +33,20 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr".split())
 #: Elements that surround an article but aren't part of it.
-AROUND = frozenset("head nav aside footer form button select dialog menu fieldset".split())
+AROUND = frozenset("head nav aside footer button select dialog menu".split())
+#: Elements that surround either a few fields or the whole page.
+FORMS = frozenset("form fieldset".split())
 #: Words in a class, id or role that mark menus, adverts, notices, reader comments and the like.
 MARKS = frozenset("""ad ads advert advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies
     consent gdpr notice notification alert popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs sidebar
     footer header masthead toolbar comment comments disqus reply replies respond share sharing social related recommended
     newsletter subscribe subscription signup login search widget complementary contentinfo dialog skip pagination
     pager""".split())
+#: Those of them that mark what readers wrote, which can be longer than the article.
+READERS = frozenset("comment comments disqus reply replies respond".split())
+#: Share of the page's text above which a marked element or a form is taken for a wrapper of the page.
+MOST = 0.5
+MOST_OF_READERS = 0.9
 #: Opening one of these ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -66,18 +73,41 @@ class _Open:
     hides: bool
 
 
-def _boilerplate(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element and its content can't be article text."""
+def _boilerplate(name: str, attributes: str, in_article: bool) -> float:
+    """Up to which share of the page's text an element can't be article text: 0 never, 1 always."""
     if name in AROUND or name == "header" and not in_article:
-        return True
+        return 1.0
+    most = MOST if name in FORMS else 0.0
     if attributes.strip() and name not in ("html", "body", "article", "main"):
         for label, *values in _LABEL.findall(attributes):
             value = "".join(values).lower()
             if label.lower() == "hidden" or label.lower() == "aria-hidden" and value == "true":
-                return True
-            if label.lower() in ("class", "id", "role") and not MARKS.isdisjoint(re.split(r"[^a-z]+", value)):
-                return True
-    return False
+                return 1.0
+            if label.lower() in ("class", "id", "role"):
+                words = set(re.split(r"[^a-z]+", value))
+                if not MARKS.isdisjoint(words):
+                    most = max(most, MOST if READERS.isdisjoint(words) else MOST_OF_READERS)
+    return 1.0 if most and name in INLINE else most
+
+
+def _without_boilerplate(found: list[Block], tags: dict[int, str], doubtful: dict[int, float]) -> list[Block]:
+    """Blocks outside the doubtful elements, except those that wrap the page's article or most of its text."""
+    if not doubtful:
+        return found
+    size = dict.fromkeys(tags, 0)
+    for block in found:
+        for number in block.within:
+            size[number] += len(block.text)
+    total = sum(len(b.text) for b in found)
+    # Comments and teasers can be article elements too, so only the longest one counts.
+    articles = [n for n, name in tags.items() if name == "article"]
+    leading = {n for n, name in tags.items() if name == "main"} | {max(articles, key=size.__getitem__, default=-1)}
+    wrappers = {n for b in found for at, own in enumerate(b.within) if own in leading for n in b.within[:at]}
+    # Beside an article nothing wraps the page, however long it is.
+    outside = [b for b in found if leading.isdisjoint(b.within)]
+    beside = {n for b in outside for n in b.within} if len(outside) < len(found) else set()
+    hidden = {n for n, most in doubtful.items() if n not in wrappers and (n in beside or size[n] <= most * total)}
+    return [b for b in found if hidden.isdisjoint(b.within)]
 
 
 def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
@@ -88,6 +118,7 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
     out: list[Block] = []
     stack: list[_Open] = []
     tags: dict[int, str] = {}
+    doubtful: dict[int, float] = {}
     pieces: list[str] = []
     at = 0
 
@@ -126,11 +157,14 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
                 stack = [e for e in stack if e.name != "head"]
             tags[len(tags)] = name
             in_article = any(e.name in ("article", "main") for e in stack)
-            stack.append(_Open(name, len(tags) - 1, not hidden and _boilerplate(name, token.group(3), in_article)))
+            most = 0.0 if hidden else _boilerplate(name, token.group(3), in_article)
+            if 0 < most < 1:
+                doubtful[len(tags) - 1] = most
+            stack.append(_Open(name, len(tags) - 1, most == 1))
     if not any(e.hides for e in stack):
         pieces.append(page[at:])
     flush()
-    return out, tags
+    return _without_boilerplate(out, tags, doubtful), tags
 
 
 def scores(found: list[Block]) -> np.ndarray:
@@ -171,10 +205,10 @@ def main_text(page: str | None) -> str:
             around = [n for n in block.within if tags[n] in GROUPS and n not in above]
             whole.update([n for n in around if tags[n] in ("article", "main")][-1:] or around[-1:])
     taken = chosen | np.array([not whole.isdisjoint(b.within) for b in found])
-    prose = np.array([bool(_PROSE.search(b.path)) for b in found])
     # Headings and paragraphs between two parts belong to the text, and so do headings right before it.
     first, last = np.flatnonzero(taken)[[0, -1]]
-    taken[first:last] |= prose[first:last]
+    for i in np.flatnonzero(~taken[first:last]) + first:
+        taken[i] = bool(_PROSE.search(found[i].path))
     while first and re.search(r"h[1-6]$", found[first - 1].path):
         first -= 1
         taken[first] = True

@@ -129,6 +129,28 @@ def test_main_text_keeps_every_part(outer, inner):
     assert html_text.main_text(page) == " ".join(["Title", *long, "More", *short])
 
 
+@pytest.mark.parametrize("wrapper", ["div class='page has-sidebar'", "div id='content-with-menu'", "form id='aspnetForm'",
+                                     "div class='comments-open'"])
+@pytest.mark.parametrize("tag", ["article", "div", "main"])
+def test_wrappers_do_not_hide_the_article(wrapper, tag):
+    text = " ".join(["This is a sentence, and it is long enough; really."] * 5)
+    page = (f"<body><{wrapper}><div class='menu'>Home News</div><{tag}><p>{text}</p><p>{text}</p></{tag}>"
+            f"<div class='related'><article>Teaser, short.</article></div><form>Search <input></form>"
+            f"</{wrapper.split()[0]}></body>")
+    assert html_text.main_text(page) == f"{text} {text}"
+
+
+def test_long_reader_comments_stay_out():
+    text, reader = "The article, in one sentence.", "A reader says this, and says it again. " * 4
+    page = f"<article><p>{text}</p></article><div id='comments' class='comments-area'><p>{reader}</p></div>"
+    assert html_text.main_text(page) == text == html_text.main_text(page.replace("article>", "section>"))
+
+
+def test_an_advert_longer_than_the_article_stays_out():
+    page = f"<body><div class='ad'>{'Buy this, it is new. ' * 9}</div><article><p>Short news.</p></article></body>"
+    assert html_text.main_text(page) == "Short news."
+
+
 def test_extract_keeps_columns(spark):
     rows = spark.createDataFrame([(1, "u", "<p>x</p>", "old"), (2, None, None, "old")],
                                  "page_id long, url string, html string, text string")
