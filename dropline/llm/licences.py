@@ -1,14 +1,17 @@
 """Licence texts and notices in documents, by Dice similarity over word bigrams.
 
-A text is normalised and compared part by part: every line, every paragraph and the whole text.
-Word counts bound the Dice coefficient, so a part is compared only with templates of a similar
-length, and only if it shares a bigram with one.
+Every stretch of words that may be a template is compared with it, wherever it starts and however its
+lines are broken.  The Dice coefficient bounds a stretch's length and how many of the template's bigrams
+it has, so only places where that many lie close together are looked at.  Of overlapping matches the
+best one stays.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +34,9 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
                          "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
                          "License, or (at your option) any later version."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                         "GNU General Public License as published by the Free Software Foundation, either version 2 of the "
+                         "License, or (at your option) any later version."),
     ("LGPL-3.0-only", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -46,15 +52,22 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
                 "this work."),
 )
-#: Dice coefficient from which a part counts as a template.
+#: Words that tell licences apart; a match has the same ones as its template.
+NAMES = frozenset("""mit apache gnu lesser affero mozilla bsd isc cc sa nc nd creative sharealike noncommercial noderivatives
+    noderivs 1 2 3 4""".split())
+#: Dice coefficient from which a stretch of words counts as a template.
 THRESHOLD = 0.8
 _WORD = re.compile(r"[^\W_]+")
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    """Distinct pairs of neighbouring words, lower-cased and without punctuation."""
-    words = _WORD.findall(text.lower())
-    return set(zip(words, words[1:], strict=False))
+def pairs(text: str) -> list[tuple[str, str]]:
+    """Pairs of neighbouring words, lower-cased and without punctuation."""
+    words = [w.lower() for w in _WORD.findall(text)]
+    return list(zip(words, words[1:], strict=False))
+
+
+def names(stretch: list[tuple[str, str]]) -> set[str]:
+    return {w for pair in stretch for w in pair if w in NAMES}
 
 
 def anchors(template: set[tuple[str, str]], threshold: float) -> set[str]:
@@ -77,36 +90,61 @@ class Scanner:
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD):
         self.threshold = threshold
-        self.templates = [(name, b) for name, text in templates if (b := bigrams(text))]
-        words = {a for _, b in self.templates for a in anchors(b, threshold)}
+        own = [(name, p) for name, text in templates if (p := pairs(text))]
+        self.templates = [(name, set(p), names(p), len(p)) for name, p in own]
+        self.holders: dict[tuple[str, str], list[int]] = {}
+        for i, (_, template, _, _) in enumerate(self.templates):
+            for pair in template:
+                self.holders.setdefault(pair, []).append(i)
+        words = {a for _, template, _, _ in self.templates for a in anchors(template, threshold)}
         self.anchors = sorted(w for w in words if not any(o != w and o in w for o in words))
 
-    def dice(self, part: str) -> tuple[float, str]:
-        """The best coefficient of a part of a text, and its template's name."""
-        own, best = bigrams(part), (0.0, "")
-        for name, template in self.templates:
-            small, large = sorted((len(own), len(template)))
-            if 2 * small >= self.threshold * (small + large):
-                best = max(best, (2 * len(own & template) / (small + large), name))
-        return best
+    def stretches(self, found: list[tuple[str, str]], hits: list[int], which: int) -> Iterator[tuple[float, int, int, str]]:
+        """``(dice, first pair, last pair, licence)`` of the best match from every place in ``hits``."""
+        name, template, named, length = self.templates[which]
+        needed = len(template) * self.threshold / (2 - self.threshold)
+        reach = length * (2 - self.threshold) / self.threshold
+        for at, first in enumerate(hits):
+            enough = at + math.ceil(needed - 1e-9) - 1
+            if enough >= len(hits):
+                return
+            if hits[enough] - first >= reach:
+                continue
+            own, shared, best = set(), 0, (0.0, 0)
+            for last in range(first, min(len(found), first + math.floor(reach + 1e-9))):
+                pair = found[last]
+                if pair not in own:
+                    own.add(pair)
+                    shared += pair in template
+                if pair in template:
+                    value = 2 * shared / (len(own) + len(template))
+                    if value >= max(self.threshold, best[0]) and names(found[first:last + 1]) == named:
+                        best = value, last
+            if best[0]:
+                yield best[0], first, best[1], name
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """``(licence, dice, start, end)`` of every part that reaches the threshold, in text order.
-
-        Paragraphs are compared as a whole if no line matches, and then the text.
-        """
+        """``(licence, dice, start, end)`` of every match that reaches the threshold, in text order."""
         if not text or not self._may_match(text):
             return []
-        for pattern in (r"[^\n]+", r"(?:[^\n]|\n(?!\s*\n))+", r"(?s).+"):
-            found = []
-            for m in re.finditer(pattern, text):
-                if self._may_match(m.group()):
-                    value, name = self.dice(m.group())
-                    if value >= self.threshold:
-                        found.append((name, value, m.start(), m.end()))
-            if found:
-                return found
-        return []
+        found, hits = pairs(text), {}
+        for at, pair in enumerate(found):
+            for which in self.holders.get(pair, ()):
+                hits.setdefault(which, []).append(at)
+        matches = [m for which, own in hits.items() for m in self.stretches(found, own, which)]
+        chosen: list[tuple[float, int, int, str]] = []
+        taken = bytearray(len(found) + 1)
+        for match in sorted(matches, key=lambda m: (-m[0], m[1] - m[2], m[1], m[3])):
+            first, end = match[1], match[2] + 2
+            if taken.find(1, first, end) < 0:
+                taken[first:end] = b"\1" * (end - first)
+                chosen.append(match)
+        if not chosen:
+            return []
+        # Pair i joins the words i and i + 1.
+        spans = [m.span() for m in islice(_WORD.finditer(text), max(c[2] for c in chosen) + 2)]
+        return [(name, value, spans[first][0], spans[last + 1][1])
+                for value, first, last, name in sorted(chosen, key=lambda c: c[1])]
 
     def _may_match(self, text: str) -> bool:
         text = text.lower()

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -16,7 +17,7 @@ import corpus_pipeline
 from dropline.llm import bpe, html_text, hyperminhash, language, mixing, quality_rules, sharding, toxicity
 from dropline.llm.fitting import sample_by_hash
 from dropline.llm.components import connected_components
-from dropline.llm.licences import scan_licences
+from dropline.llm.licences import TEMPLATES, Scanner, scan_licences
 from dropline.llm.near_dedup import band_width, near_duplicates
 from dropline.llm.nearest import nearest
 from dropline.llm.shingles import overlap, shingle_sets
@@ -311,6 +312,26 @@ def test_licences(spark):
     assert got == {1: ["Apache-2.0"], 2: ["MIT"], 3: [], 4: [], 5: []}
 
 
+def test_licences_anywhere_in_a_text():
+    scan = Scanner().scan
+    bsd = next(t for name, t in TEMPLATES if name == "BSD-3-Clause")
+    gpl = next(t for name, t in TEMPLATES if name == "GPL-2.0-or-later")
+
+    def found(text):
+        return [m[0] for m in scan(text)]
+
+    notice = "Copyright 2021 Foo Inc. Released under the MIT License. See LICENSE for details."
+    assert [notice[a:b] for _, _, a, b in scan(notice)] == ["Released under the MIT License"]
+    assert found("prose " * 500 + notice + " more" * 500) == ["MIT"]
+    wrapped = ["\n".join(textwrap.wrap(t, 40)) for t in (bsd, gpl)]
+    assert found("Licensed under CC BY 4.0.\n" + "\nSome prose.\n".join(wrapped)) == [
+        "CC-BY-4.0", "BSD-3-Clause", "GPL-2.0-or-later"]
+    assert found("Either released under the MIT license or the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+    assert found("This project is licensed under the terms of the Foo license.") == []
+    for name, text in TEMPLATES:
+        assert found(f"Before it, {text} After it.") == [name]
+
+
 def test_remainders_cover_null_ids(spark):
     from dropline.llm.queries import remainder
 
