@@ -31,13 +31,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in a language; if they claim one, it holds a fair share of their words."""
+    """Documents whose text is in a language; if they claim one, it holds a fair share of their words.
+
+    A claim of a language that could not be learned can't be checked and is believed.
+    """
     labelled = table(spark, folder, "documents").select("doc_id", "text", "lang")
-    found = language.identify(docs, language.train(labelled, language.read_pieces()))
+    model = language.train(labelled, language.read_pieces())
+    if not model.languages:
+        return docs
+    found = language.identify(docs, model)
     found = found.select(F.col("doc_id").alias("_id"), "lang_pred", F.col("score").alias("_score"),
                          "languages")
     wrong = (F.col("lang_pred") == language.UNDETERMINED) | (
         (F.col("lang_pred") != F.col("lang")) & (F.col("_score") >= CERTAIN)
+        & F.col("lang").isin(model.languages)
         & ~F.array_contains("languages", F.col("lang")))
     rejected = docs.select("doc_id", "lang").join(found, F.col("doc_id") == F.col("_id")).where(wrong)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)

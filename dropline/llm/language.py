@@ -3,7 +3,7 @@
 Every language has a probability for each piece of a fixed public vocabulary.  The probability of
 a word is the sum over all ways to cut it into pieces, found by a forward pass; a text's score is
 the sum of its words' logarithms.  Piece probabilities are learned by expectation maximisation on
-the word counts of a bounded sample of labelled texts.
+the word counts of a bounded sample of each language's labelled texts.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropline.llm.fitting import fit_in_task, sample_by_hash
+from dropline.llm.fitting import fit_each, sample_of_each
 from dropline.llm.words import WordTable, parts
 
 FILE = "byte_bpe_multi_50k.tiktoken"
-#: Labelled texts the model is fitted on, and distinct words per language counted in them.
-SAMPLE_TEXTS = 3000
+#: Labelled texts of each language that the model is fitted on, and distinct words counted in them.
+SAMPLE_TEXTS = 1000
 SAMPLE_WORDS = 30_000
 #: Longest piece, and longest run of letters scored at once, in bytes; a longer run is scored in parts.
 PIECE = 10
@@ -162,18 +162,22 @@ def fit(counts: dict[str, dict[str, int]], pieces: list[bytes], rounds: int = 4)
 def train(labelled: DataFrame, pieces: list[bytes], texts: int = SAMPLE_TEXTS,
           words: int = SAMPLE_WORDS) -> LanguageModel:
     """A model from ``(doc_id, text, lang)``: the ``words`` most frequent words of each language in ``texts``
-    rows chosen by the hash of their id."""
+    of its rows, chosen by the hash of their id.  However rare a language is, it is learned."""
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sample = sample_by_hash(rows, texts)
 
-    def on_rows(rows: list[dict]) -> LanguageModel:
-        counts: dict[str, Counter] = {}
+    def on_rows(rows: list[dict]) -> np.ndarray:
+        counts: Counter = Counter()
         for row in rows:
-            counts.setdefault(row["lang"], Counter()).update(_LETTERS.findall(row["text"].lower()))
-        ranked = {lang: sorted(own.items(), key=lambda c: (-c[1], c[0])) for lang, own in counts.items()}
-        return fit({lang: dict(own[:words]) for lang, own in ranked.items()}, pieces)
-
-    return fit_in_task(sample, on_rows)
+            counts.update(_LETTERS.findall(row["text"].lower()))
+        ranked = sorted(counts.items(), key=lambda c: (-c[1], c[0]))
+        return fit({"": dict(ranked[:words])}, pieces).probabilities[:, 0]
+
+    found = fit_each(sample_of_each(rows, texts, "lang"), "lang", on_rows)
+    model = fit({}, pieces)
+    if found:
+        model.languages = sorted(found)
+        model.probabilities = np.column_stack([found[lang] for lang in model.languages])
+    return model
 
 
 #: Share of a text's words from which a language counts as one of the text's languages.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dropline.llm import bpe, html_text, hyperminhash, language, mixing, quality_rules, sharding, toxicity
-from dropline.llm.fitting import sample_by_hash
+from dropline.llm.fitting import sample_by_hash, sample_of_each
 from dropline.llm.components import connected_components
 from dropline.llm.licences import TEMPLATES, Scanner, scan_licences
 from dropline.llm.near_dedup import band_width, near_duplicates
@@ -264,6 +264,34 @@ def test_languages_on_held_out_texts(spark):
     assert got[903].languages == ["aa", "bb"] and got[900].languages == []
 
 
+def test_rare_languages_are_learned(spark):
+    stems = {"aa": ["the", "with", "ing", "tion", "er"], "bb": ["der", "und", "ung", "keit", "ein"]}
+    rng, rows = random.Random(10), []
+    for i in range(400):
+        lang = "bb" if i in (150, 250, 350) else "aa"
+        rows.append((i, " ".join("".join(rng.choices(stems[lang], k=rng.randrange(1, 4))) for _ in range(200)), lang))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(table.where("doc_id <> 350"), language.read_pieces(), texts=10)
+    assert model.languages == ["aa", "bb"]
+    assert {r.doc_id for r in language.identify(table, model).where("lang_pred = 'bb'").collect()} == {150, 250, 350}
+
+
+def test_pipeline_keeps_languages_it_could_not_learn(spark, tmp_path):
+    rows = [(i, "the with ing tion er " * 40, "aa") for i in range(20)]
+    schema = "doc_id long, text string, lang string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.createDataFrame([*rows, (50, "der und ung keit ein " * 40, "bb"), (51, "12 34", "aa")], schema)
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 50]
+
+
+def test_sample_of_each_group(spark):
+    rows = spark.range(500).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 250 == 0, "b").otherwise("a").alias("lang"))
+    got = sample_of_each(rows.union(rows.where("doc_id = 3")), 20, "lang").collect()
+    want = [r.doc_id for r in sample_by_hash(rows.where("lang = 'a'"), 20).collect()]
+    assert Counter(r.lang for r in got) == {"a": 20, "b": 2} and {r.doc_id for r in got if r.lang == "a"} <= {*want, 3}
+
+
 def test_forward_pass_sums_all_segmentations():
     model = language.fit({"aa": {"abab": 5, "ba": 2}}, [b" ", b"a", b"b", b"ab", b" a", b"ba"])
     p = dict(zip(model.keys.tolist(), model.probabilities[:, 0], strict=False))
