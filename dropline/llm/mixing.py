@@ -1,9 +1,8 @@
-"""Mixing sources to target weights by a low-discrepancy schedule of equal-token blocks.
+"""Mixing sources to target weights, exact to the word for sources of any size.
 
-Slot k of the schedule takes the point frac(k * golden ratio) and the source whose stretch of the
-cumulative weights holds it, so any run of slots is close to the target weights.  The documents of
-a source, in a shuffled order, lie on a line of tokens that is cut into equal blocks; the source's
-first slot takes its first block, and after the last block it starts over.  Everything is built
+The documents of a source, in a shuffled order, lie on a line of words.  A source gives the words
+from the start of its line up to its target, starting over at the end, so every document is taken
+equally often, but for one more time before the place where the target ends.  Everything is built
 from Spark SQL functions.
 """
 
@@ -15,15 +14,8 @@ from pyspark.sql import functions as F
 from dropline.llm.running import running_total
 from dropline.llm.storage import written
 
-GOLDEN = 0.6180339887498949
-#: A schedule has about this many slots, whatever the size of the corpus.
-SLOTS = 1 << 20
-#: No block is smaller than this many tokens.
-LEAST_BLOCK = 16
 #: Documents of a source that are put in order together.
 PART = 2000
-#: Stretches of [0, 1) by which slots find their source with an equality join.
-CELLS = 4096
 
 
 def word_count(text: str | Column) -> Column:
@@ -58,30 +50,13 @@ def source_targets(sizes: DataFrame, weights: Column | None = None, most: int =
     return rows.select("source", "source_size", target.alias("target"))
 
 
-def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """``(slot, source, turn)``: which source each slot takes, and how many slots that source had before."""
-    order = Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())
-    high = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("target").over(Window.partitionBy(F.lit(0)))
-    last = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").desc_nulls_first())) == 1
-    stretches = (targets.where("target > 0").withColumn("low", (high - F.col("target")) / total)
-                 .withColumn("high", F.when(last, 1.0).otherwise(high / total))
-                 .withColumn("cell", F.explode(F.sequence(
-                     F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1))))))
-    points = (targets.sparkSession.range(slots).withColumnRenamed("id", "slot")
-              .withColumn("point", F.col("slot") * GOLDEN % 1.0).withColumn("cell", F.floor(F.col("point") * CELLS)))
-    taken = (points.join(stretches.select("source", "low", "high", "cell"), "cell")
-             .where("point >= low and point < high").select("slot", "source"))
-    return running_total(taken, "source", F.floor(F.col("slot") / 65536), [F.col("slot")], F.lit(1), "turn")
-
-
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
         most: int = 3, seed: int = 0) -> DataFrame:
     """One row per document: ``doc_id, size, source, source_size, target, taken, copies``.
 
     ``taken`` is how many of its words the mix takes, repeats counted; ``copies`` is how often the
-    mix takes the document when documents aren't cut, which is how often it takes the block its
-    middle lies in.  No document is taken more than ``most`` times.  Null texts have no words;
+    mix takes the document when documents aren't cut, which is how often it takes the word in its
+    middle.  No document is taken more than ``most`` times.  Null texts have no words;
     documents without words are taken 0 words and 0 times.  A null source is a source.  Repeated
     rows count as documents of their own, and the result depends on the rows only, not on their order.
     """
@@ -89,9 +64,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
                                word_count(text).alias("size")), "sizes")
     sums = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(sums.select("source", "source_size"), most=most)
-    total, largest = sums.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
-    block = max(LEAST_BLOCK, -(-total // SLOTS))
-    slots = -(-total // block)
+    largest = sums.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     parts = max(1, largest // PART)
 
     shuffled = F.xxhash64("doc_id", F.lit(seed))
@@ -99,26 +72,13 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
                           [F.col("_key"), F.col("doc_id"), F.col("size")], F.col("size"))
     lined = lined.drop("_key").join(targets.withColumnRenamed("source", "_source"),
                                     F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    # A source's last block is shorter unless its size is a multiple of the block; its slots take less.
-    blocks = F.greatest(F.ceil(F.col("source_size") / block), F.lit(1))
-    turns = (schedule(targets, slots).join(targets.select(F.col("source").alias("_s"), "source_size"),
-                                           F.col("source").eqNullSafe(F.col("_s")))
-             .where(F.col("turn") < most * blocks)
-             .groupBy("source", (F.col("turn") % blocks).alias("block")).agg(F.count("*").alias("times")))
-    turns = turns.select(F.coalesce("source", F.lit("")).alias("_s"), F.col("source").isNull().alias("_null"),
-                         "block", "times")
-    first, end = F.col("before"), F.col("before") + F.col("size")
-    pieces = (lined.withColumn("block", F.explode(F.sequence(
-                  F.floor(first / block), F.floor(F.greatest(end - 1, first) / block))))
-              .withColumn("words", F.least(end, (F.col("block") + 1) * block) - F.greatest(first, F.col("block") * block))
-              .withColumn("middle", F.col("block") == F.floor((first + F.floor(F.col("size") / 2)) / block))
-              .withColumn("_s", F.coalesce("source", F.lit(""))).withColumn("_null", F.col("source").isNull()))
-    joined = pieces.join(turns, ["_s", "_null", "block"], "left")
-    times = F.coalesce("times", F.lit(0))
-    return (joined.groupBy("doc_id", "source", "size", "before", "source_size", "target")
-            .agg(F.sum(F.col("words") * times).alias("taken"),
-                 F.max(F.when(F.col("middle") & (F.col("size") > 0), times).otherwise(0)).alias("copies"))
-            .drop("before"))
+    line, words = F.greatest("source_size", F.lit(1)), F.round("target").cast("long")
+    rounds, rest = F.floor(words / line), words % line
+    first, size = F.col("before"), F.col("size")
+    taken = size * rounds + F.greatest(F.least(first + size, rest) - first, F.lit(0))
+    copies = rounds + (first + F.floor(size / 2) < rest).cast("long")
+    return lined.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"),
+                        F.when(size > 0, copies).otherwise(0).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -333,6 +333,20 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix(table.limit(0)).count() == 0
 
 
+def test_mix_gives_small_sources_their_share(spark):
+    sizes = {"big": (2000, 50_000), "small": (2, 500), "tiny": (1, 7)}
+    rows = spark.createDataFrame([(n, w, s) for s, (n, w) in sizes.items()], "n int, words int, source string")
+    table = rows.select(F.explode(F.sequence(F.lit(1), "n")).alias("i"), "words", "source").select(
+        F.xxhash64("i", "source").alias("doc_id"), F.repeat(F.lit("w "), F.col("words")).alias("text"), "source")
+    got = mixing.mix(table).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(got) == 3 and all(abs(r.taken - r.target) <= 1 for r in got)
+
+
+def test_mix_keeps_repeated_rows_apart(spark):
+    rows = [(1, "", "a"), (1, "", "a"), (2, "x y", "a"), (2, "x y", "a")]
+    assert mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 4
+
+
 def test_licences(spark):
     rows = [(1, "Some prose.\nlicensed under the APACHE license, version 2.0\nMore prose."), (2, "Released under the MIT License."),
             (3, "a license to think"), (4, None), (5, "")]
