@@ -51,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: Column | None = None, most: int =
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-        most: int = 3, seed: int = 0) -> DataFrame:
+        most: int = 3, seed: int = 0, keep: dict[str, Column] | None = None) -> DataFrame:
     """One row per document: ``doc_id, size, source, source_size, target, taken, copies``.
 
     ``taken`` is how many of its words the mix takes, repeats counted; ``copies`` is how often the
@@ -59,8 +59,10 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     middle.  No document is taken more than ``most`` times.  Null texts have no words;
     documents without words are taken 0 words and 0 times.  A null source is a source.  Repeated
     rows count as documents of their own, and the result depends on the rows only, not on their order.
+    ``keep`` adds columns by name, computed from ``docs``.
     """
-    rows = written(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+    keep = keep or {}
+    rows = written(docs.select(*[c.alias(name) for name, c in keep.items()], F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                                word_count(text).alias("size")), "sizes")
     sums = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(sums.select("source", "source_size"), most=most)
@@ -69,7 +71,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
 
     shuffled = F.xxhash64("doc_id", F.lit(seed))
     lined = running_total(rows.withColumn("_key", shuffled), "source", F.pmod("_key", F.lit(parts)),
-                          [F.col("_key"), F.col("doc_id"), F.col("size")], F.col("size"))
+                          [F.col(c) for c in ("_key", "doc_id", "size", *keep)], F.col("size"))
     lined = lined.drop("_key").join(targets.withColumnRenamed("source", "_source"),
                                     F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     line, words = F.greatest("source_size", F.lit(1)), F.round("target").cast("long")
@@ -78,13 +80,18 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     taken = size * rounds + F.greatest(F.least(first + size, rest) - first, F.lit(0))
     copies = rounds + (first + F.floor(size / 2) < rest).cast("long")
     return lined.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"),
-                        F.when(size > 0, copies).otherwise(0).alias("copies"))
+                        F.when(size > 0, copies).otherwise(0).alias("copies"), *keep)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``, each as often as the mix takes it."""
-    copies = mix(docs, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), "copies").groupBy("_id").agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, docs[options.get("doc_id", "doc_id")] == copies["_id"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    """The documents of the mix, with the columns of ``docs``, each as often as the mix takes it.
+
+    Documents are found again by a hash of id, source and text, so they may lack an id or share one;
+    rows that are equal in all three are taken equally often.
+    """
+    row = F.xxhash64(*[F.col(options.get(c, c)) for c in ("doc_id", "source", "text")])
+    copies = (mix(docs, **options, keep={"_row": row}).where("copies > 0")
+              .groupBy("_row").agg(F.max("copies").alias("_copies")))
+    return (docs.withColumn("_row", row).join(copies, "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+            .select(docs.columns))

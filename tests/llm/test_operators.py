@@ -347,6 +347,12 @@ def test_mix_keeps_repeated_rows_apart(spark):
     assert mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 4
 
 
+def test_mixed_documents_keep_those_without_an_id(spark):
+    rows = [(None, "a b c", "s"), (None, "d e f", "s"), (7, "g h", "s"), (7, "i j k l", "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(str, mixing.mixed_documents(table).collect())) == sorted(map(str, table.collect()))
+
+
 def test_licences(spark):
     rows = [(1, "Some prose.\nlicensed under the APACHE license, version 2.0\nMore prose."), (2, "Released under the MIT License."),
             (3, "a license to think"), (4, None), (5, "")]
