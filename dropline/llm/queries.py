@@ -54,9 +54,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in 40 shards of near equal bytes."""
-    return shard_documents(table(spark, folder, "documents")).select(
+def document_shards(spark: SparkSession, folder: str, map_path: str | None = None) -> DataFrame:
+    """Every document's place in 40 shards of near equal bytes, rebalanced from the map in ``map_path`` if given."""
+    return shard_documents(table(spark, folder, "documents"), map_path=map_path).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

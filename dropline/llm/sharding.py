@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,14 +110,33 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> Slot
     return SlotMap(version, tuple(s for _, s in sorted(found)))
 
 
-def shard_documents(docs: DataFrame, shards: int = 40, slots: int = SLOTS) -> DataFrame:
+def latest_map(spark: SparkSession, path: str) -> SlotMap | None:
+    """The latest version of a map table, or none if there is no table yet."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return load_map(spark, path)
+
+
+def shard_documents(docs: DataFrame, shards: int = 40, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """One row per document: ``doc_id, size, text_crc32, virtual_slot, shard, slot``.
 
     Null texts count as empty.  Repeated rows are records of their own; records with a null id share
     a virtual slot.  Other columns are ignored; an empty table gives an empty result.
+
+    With ``map_path``, the latest map stored there is rebalanced, so few documents change their shard,
+    and the new version is added; a stored map keeps its own number of slots.
     """
+    known = latest_map(docs.sparkSession, map_path) if map_path else None
+    slots = len(known.shards) if known else slots
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", record_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"),
                        slot_of("doc_id", slots).alias("virtual_slot"))
     sizes, counts = slot_table(rows, slots)
-    return assigned(rows, balanced(sizes, shards), counts)
+    slot_map = known.rebalanced(sizes, shards) if known else balanced(sizes, shards)
+    if map_path:
+        save_map(docs.sparkSession, slot_map, map_path)
+    return assigned(rows, slot_map, counts)

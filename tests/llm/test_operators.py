@@ -207,6 +207,18 @@ def test_map_versions(spark, tmp_path):
     assert sharding.load_map(spark, str(tmp_path / "map"), 0) == one
 
 
+def test_sharding_continues_from_the_stored_map(spark, docs, tmp_path):
+    path = str(tmp_path / "map")
+    sharding.shard_documents(docs, 4, 512, map_path=path)
+    rows = sharding.shard_documents(docs, 5, map_path=path).collect()
+    one, two = (sharding.load_map(spark, path, version) for version in (0, 1))
+    sizes = [0] * 512
+    for r in rows:
+        sizes[r.virtual_slot] += r.size
+    assert two == one.rebalanced(sizes, 5) and set(one.shards) == set(range(4))
+    assert all(r.shard == two.shards[r.virtual_slot] for r in rows)
+
+
 def test_bpe_equals_the_library(spark, texts):
     from tokenizers import Tokenizer
 
