@@ -13,8 +13,10 @@ from dropline.llm.licences import scan_licences
 from dropline.llm.mixing import mix
 from dropline.llm.near_dedup import near_duplicates
 from dropline.llm.nearest import nearest
+from dropline.llm.repeated_passages import remove_repeated_passages
 from dropline.llm.sharding import shard_documents
 from dropline.llm.storage import table
+from dropline.llm.whitening import whiten
 
 
 def remainder(divisor: int) -> Column:
@@ -87,3 +89,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document's text names or holds."""
     return scan_licences(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The coordinates of every vector in the 16 directions of largest variance, scaled to unit variance."""
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds."""
+    return remove_repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), "removed")
