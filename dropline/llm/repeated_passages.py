@@ -35,7 +35,7 @@ SHARD = 40_000
 #: Distinct passages from which the windows of an anchor are compared by digest: too many for automata.
 CROWDED = 10_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_PASSAGE = ["anchor", "head", "tail", "windows"]
+_PASSAGE = ["anchor", "digest"]
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -60,7 +60,7 @@ def window_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every document's passages: anchor, digests of the first and last window, place and number of windows."""
+    """Every document's passages: anchor, digest, place and number of windows."""
     for batch in batches:
         for part in parts(batch):
             texts = [(t or "").encode("utf-8", "surrogatepass") for t in part.column("text").to_pylist()]
@@ -75,14 +75,15 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start = np.repeat(change[:-1], pieces) + PLACES * (
                     np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
                 windows = np.diff(np.append(start, len(anchor)))
-                found.append((np.full(len(start), row), anchor[start].view(np.int64), digest[start].view(np.int64),
-                              digest[start + windows - 1].view(np.int64), start, windows))
+                # The first and the last window hold every word of a passage between them.
+                whole = _joined(_joined(digest[start], digest[start + windows - 1]), windows.astype(np.uint64))
+                found.append((np.full(len(start), row), anchor[start].view(np.int64), whole.view(np.int64), start, windows))
             if found:
                 row, *columns = (np.concatenate(c) for c in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), part.column("text_key").take(pa.array(row)),
-                     *(pa.array(c, pa.int64()) for c in columns[:3]), *(pa.array(c, pa.int32()) for c in columns[3:])],
-                    names=["doc_id", "text_key", *_PASSAGE[:3], "start", "windows"])
+                     *(pa.array(c, pa.int64()) for c in columns[:2]), *(pa.array(c, pa.int32()) for c in columns[2:])],
+                    names=["doc_id", "text_key", *_PASSAGE, "start", "windows"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,21 +93,22 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for doc, text, asked in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "asked")), strict=True):
                 words = text.encode("utf-8", "surrogatepass").split()
-                rows += [(doc, *(a[c] for c in _PASSAGE), a["crowded"],
-                          b" ".join(words[a["start"]:a["start"] + a["windows"] + WIDTH - 1])) for a in asked]
+                rows += [(a["anchor"], a["digest"], doc, b" ".join(words[a["start"]:a["start"] + a["windows"] + WIDTH - 1]))
+                         for a in asked]
             if rows:
-                kinds = [pa.int64()] * 4 + [pa.int32(), pa.bool_(), pa.binary()]
+                kinds = [pa.int64()] * 3 + [pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                                 names=["doc_id", *_PASSAGE, "crowded", "words"])
+                                                 names=[*_PASSAGE, "doc_id", "words"])
 
 
 def _shards(rows: Iterator[dict]) -> Iterator[list[dict]]:
-    """Whole anchors, until an automaton is full."""
+    """The distinct passages of whole anchors, until an automaton is full."""
     shard, size = [], 0
     for _, same in groupby(rows, key=lambda row: row["anchor"]):
-        for row in same:
+        for row in {row["digest"]: row for row in same}.values():
+            row["words"] = row["words"].split()
+            size += len(row["words"])
             shard.append(row)
-            size += row["windows"] + WIDTH
         if size >= SHARD:
             yield shard
             shard, size = [], 0
@@ -118,46 +120,42 @@ def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """For every distinct passage, the first document that holds each of its windows."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for shard in _shards(rows):
-        passages = [(row["words"].split(), row["doc_id"]) for row in shard]
-        owners: list[list[int]] = [[doc] * row["windows"] for row, (_, doc) in zip(shard, passages, strict=True)]
+        owners = [[row["doc_id"]] * (len(row["words"]) - WIDTH + 1) for row in shard]
         at = 0
-        while at < len(passages):                       # more than one automaton only for a very frequent anchor
+        while at < len(shard):                          # more than one automaton only for a very frequent anchor
             end, size = at, 0
-            while end < len(passages) and size < 2 * SHARD:
-                size += len(passages[end][0])
+            while end < len(shard) and size < 2 * SHARD:
+                size += len(shard[end]["words"])
                 end += 1
-            automaton = SuffixAutomaton(passages[at:end])
-            for i, (words, _) in enumerate(passages):
+            automaton = SuffixAutomaton((row["words"], row["doc_id"]) for row in shard[at:end])
+            for i, row in enumerate(shard):
                 owners[i] = [a if b is None else min(a, b)
-                             for a, b in zip(owners[i], automaton.owners(words, WIDTH), strict=True)]
+                             for a, b in zip(owners[i], automaton.owners(row["words"], WIDTH), strict=True)]
             at = end
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array([row[c] for row in shard], pa.int32() if c == "windows" else pa.int64()) for c in _PASSAGE),
-             pa.array(owners, pa.list_(pa.int64()))], names=[*_PASSAGE, "owners"])
+        yield pa.RecordBatch.from_arrays([*(pa.array([row[c] for row in shard], pa.int64()) for c in _PASSAGE),
+                                          pa.array(owners, pa.list_(pa.int64()))], names=[*_PASSAGE, "owners"])
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of a passage with its digest."""
+def _window_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of a passage with its own digest."""
     for batch in batches:
         for row in batch.to_pylist():
-            digest = window_hashes(word_hashes(b" " + row["words"] + b" ")[0])[1].view(np.int64)
-            n = len(digest)
+            found = window_hashes(word_hashes(b" " + row["words"] + b" ")[0])[1].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["doc_id"]] * n, pa.int64()),
-                 *(pa.array([row[c]] * n, pa.int32() if c == "windows" else pa.int64()) for c in _PASSAGE),
-                 pa.array(np.arange(n, dtype=np.int32)), pa.array(digest)],
-                names=["doc_id", *_PASSAGE, "place", "digest"])
+                [*(pa.array([row[c]] * len(found), pa.int64()) for c in (*_PASSAGE, "doc_id")),
+                 pa.array(np.arange(len(found), dtype=np.int32)), pa.array(found)],
+                names=[*_PASSAGE, "doc_id", "place", "window"])
 
 
-_KEYS = "anchor long, head long, tail long, windows int"
+_KEYS = "anchor long, digest long"
 
 
 def _owners_by_digest(passages: DataFrame) -> DataFrame:
     """As ``_first_owners`` for anchors with any number of distinct passages; equal digests are equal windows."""
-    windows = passages.mapInArrow(_digests, f"doc_id long, {_KEYS}, place int, digest long")
-    first = windows.groupBy("anchor", "digest").agg(F.min("doc_id").alias("owner"))
+    windows = passages.mapInArrow(_window_digests, f"{_KEYS}, doc_id long, place int, window long").distinct()
+    first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("owner"))
     placed = F.array_sort(F.collect_list(F.struct("place", "owner")))
-    return (windows.join(first, ["anchor", "digest"]).groupBy(*_PASSAGE).agg(placed.alias("placed"))
+    return (windows.join(first, ["anchor", "window"]).groupBy(*_PASSAGE).agg(placed.alias("placed"))
             .select(*_PASSAGE, F.col("placed.owner").alias("owners")))
 
 
@@ -166,21 +164,23 @@ def repeated_windows(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``text_key``, which tells rows of one id apart.
     """
-    seen = written(docs.where("doc_id is not null and text is not null").mapInArrow(
-        _passages, f"doc_id long, text_key long, {_KEYS.rsplit(',', 1)[0]}, start int, windows int"), "passages")
-    distinct = seen.groupBy(*_PASSAGE).agg(F.min(F.struct("doc_id", "text_key", "start")).alias("first"),
-                                           F.max("doc_id").alias("last"))
-    distinct = written(distinct, "distinct-passages")
-    shared = (distinct.groupBy("anchor").agg(F.min("first.doc_id").alias("least"), F.max("last").alias("most"),
-                                             F.count("*").alias("n"))
-              .where("least < most").select("anchor", (F.col("n") > crowded).alias("crowded")))
-    asked = (distinct.join(shared, "anchor").groupBy("first.doc_id", "first.text_key")
-             .agg(F.collect_list(F.struct("first.start", *_PASSAGE, "crowded")).alias("asked")))
-    passages = written(docs.join(asked, ["doc_id", "text_key"]).select("doc_id", "text", "asked").mapInArrow(
-        _cut, f"doc_id long, {_KEYS}, crowded boolean, words binary"), "passage-words").dropDuplicates(_PASSAGE)
-    owners = (passages.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
+    every = written(docs.where("doc_id is not null and text is not null").mapInArrow(
+        _passages, f"doc_id long, text_key int, {_KEYS}, start int, windows int"), "passages")
+    shared = (every.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+              .where("least < most").select("anchor"))
+    seen = written(every.join(shared, "anchor"), "shared-passages")
+    distinct = seen.groupBy(*_PASSAGE).agg(F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("first"))
+    frequent = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("anchor")
+
+    def words(passages: DataFrame) -> DataFrame:
+        asked = (passages.groupBy("first.doc_id", "first.text_key")
+                 .agg(F.collect_list(F.struct(*_PASSAGE, "first.start", "first.windows")).alias("asked")))
+        return docs.join(asked, ["doc_id", "text_key"]).select("doc_id", "text", "asked").mapInArrow(
+            _cut, f"{_KEYS}, doc_id long, words binary")
+
+    owners = (words(distinct.join(frequent, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_first_owners, f"{_KEYS}, owners array<long>")
-              .unionByName(_owners_by_digest(passages.where("crowded"))))
+              .unionByName(_owners_by_digest(words(distinct.join(frequent, "anchor", "left_semi")))))
     starts = F.expr("filter(transform(owners, (o, i) -> if(o < doc_id, start + i, -1)), s -> s >= 0)")
     return (seen.join(owners, _PASSAGE).select("doc_id", "text_key", starts.alias("starts")).where("size(starts) > 0")
             .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
@@ -228,7 +228,7 @@ def remove_repeated_passages(docs: DataFrame, crowded: int = CROWDED) -> DataFra
     compared.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.xxhash64("text").alias("text_key"))
+                       F.hash("text").alias("text_key"))
     starts = repeated_windows(rows, crowded)
     return rows.join(starts, ["doc_id", "text_key"], "left").select("doc_id", "text", "starts").mapInArrow(
         _kept, "doc_id long, text string, n_words long, n_removed long, removed array<struct<start:int,end:int>>")
