@@ -65,18 +65,38 @@ def null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "
     return df.join(k, cond, how)
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
+#: What a job fails with when nothing says which of several source rows a target row takes.
+AMBIGUOUS_MERGE = "ambiguous merge: several source rows match one target row"
+
+
+def _matched(rows_for_key: Column) -> Column:
+    """Whether a target row has a source row; more than one is an error, raised by the task that finds it."""
+    return F.when(rows_for_key > 1, F.raise_error(F.lit(AMBIGUOUS_MERGE)).cast("boolean")).otherwise(
+        rows_for_key.isNotNull())
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False,
+                 repeats: bool = False) -> DataFrame:
     """Matched target rows take every source column; new keys are inserted.
 
     Target rows whose key the source lacks stay.  Source columns missing from
     the target's schema are an error; target columns missing from the source
     become NULL on the new rows.  With ``null_safe`` a NULL key matches a NULL
     key, for tables that hold one row per key value, NULL included.
+
+    Several source rows for one target row make the job fail, since nothing says
+    which of them wins; for a new key all of them are inserted.  With ``repeats``
+    they replace the target row together instead.
     """
-    if null_safe:
+    if null_safe and repeats:
         kept = null_safe_semi(target, source, keys, "left_anti")
-    else:
+    elif repeats:
         kept = target.join(source.select(*keys).where(~_any_null(keys)), keys, "left_anti")
+    else:
+        counted = source.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("__rows"))
+        same = [target[k].eqNullSafe(counted[f"__k_{k}"]) if null_safe else target[k] == counted[f"__k_{k}"] for k in keys]
+        kept = (target.join(counted, reduce(lambda a, b: a & b, same), "left")
+                .where(~_matched(F.col("__rows"))).select(*[target[c] for c in target.columns]))
     return kept.unionByName(source, allowMissingColumns=True)
 
 
@@ -94,15 +114,17 @@ def merge_columns(target: DataFrame, source: DataFrame, keys: list[str],
     On a key match only ``update_cols`` take the source value, plus the
     ``on_update`` stamps (for example an updated date), even when no value
     changed.  New keys are inserted with the source's columns and the
-    ``on_insert`` stamps; target columns the source lacks are NULL.  The source
-    must hold at most one row per key.
+    ``on_insert`` stamps; target columns the source lacks are NULL.  Several
+    source rows for one target row make the job fail; for a new key all of them
+    are inserted.
     """
     on_update = on_update or {}
     on_insert = on_insert or {}
-    s = source.select(*[F.col(c).alias(f"__s_{c}") for c in source.columns]).withColumn("__m", F.lit(True))
+    s = source.withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy(*keys))).select(
+        "__rows", *[F.col(c).alias(f"__s_{c}") for c in source.columns])
     cond = reduce(lambda a, b: a & b, [target[k] == s[f"__s_{k}"] for k in keys])
     joined = target.join(s, cond, "left")
-    matched = F.col("__m").isNotNull()
+    matched = _matched(F.col("__rows"))
     cols = []
     for c in target.columns:
         if c in on_update:

@@ -141,7 +141,7 @@ def ingest_qualifying_replace(spark, folder):
 
 # ---- whole drops -------------------------------------------------------------
 
-def _caught_up_lake(spark: SparkSession, folder: str, marts: bool,
+def caught_up_lake(spark: SparkSession, folder: str, marts: bool,
                     tables: tuple[str, ...] = STEPS) -> tuple[RacingLake, str]:
     """A lake holding every drop before the latest results drop, and that drop's date."""
     lake = _lake(spark, folder)
@@ -154,14 +154,14 @@ def _caught_up_lake(spark: SparkSession, folder: str, marts: bool,
 
 def ingest_drop_all(spark: SparkSession, folder: str) -> DataFrame:
     """Loads all eight datasets of one drop (the latest holding results) after the earlier ones."""
-    lake, d = _caught_up_lake(spark, folder, marts=False)
+    lake, d = caught_up_lake(spark, folder, marts=False)
     counts = lake.run_drop(d, marts=False)
     return spark.createDataFrame(sorted(counts.items()), "dataset STRING, rows_in_drop BIGINT")
 
 
 def refresh_after_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly run: loads the latest results drop, then refreshes the four marts for it."""
-    lake, d = _caught_up_lake(spark, folder, marts=True)
+    lake, d = caught_up_lake(spark, folder, marts=True)
     lake.run_drop(d)
     return lake.row_counts()
 
@@ -241,7 +241,7 @@ STEP_TABLES = DATASETS + ("race_results", "driver_standings", "constructor_stand
 
 def rerun_drop_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the latest results drop a second time and counts stored rows that changed."""
-    lake, d = _caught_up_lake(spark, folder, marts=False)
+    lake, d = caught_up_lake(spark, folder, marts=False)
     now = utc_now()
     for n in FACTS:
         lake.load_fact(n, d, now)
@@ -352,7 +352,7 @@ def quarantine_orphan_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def race_results_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The latest results drop's enriched results, upserted into presentation race results."""
-    lake, d = _caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("race_results",))
+    lake, d = caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("race_results",))
     now = utc_now()
     lake.run_drop(d, now, marts=False, tables=_MART_INPUTS)
     mart = cut_lineage(lake.mart_of_drop(d, now).select(*RACE_RESULTS_COLUMNS))
@@ -376,7 +376,7 @@ _MART_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
 
 
 def _after_marts_of_latest(spark, folder, mart):
-    lake, d = _caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("race_results", mart))
+    lake, d = caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("race_results", mart))
     now = utc_now()
     lake.run_drop(d, now, tables=_MART_INPUTS + ("race_results",))
     return lake, d, now
@@ -397,7 +397,7 @@ def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored_results_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The scored top-ten table after merging every drop's top-ten finishes in date order."""
-    lake, d = _caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("calculated_race_results",))
+    lake, d = caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("calculated_race_results",))
     lake.run_drop(d, tables=_MART_INPUTS + ("calculated_race_results",))
     return lake.presentation.read("calculated_race_results").select(*SCORED_COLUMNS)
 

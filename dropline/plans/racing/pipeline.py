@@ -136,7 +136,8 @@ class RacingLake:
         if self.strategy == "upsert":
             batch = fact_batch(self.source, name, d, only_drop=not through, after=after)
             batch = stamp_lineage(batch, self.label, now).select(*spec.processed_columns)
-            upsert_table(batch, table, list(spec.keys), spec.partition_by)
+            # A driver can have two stops of one number in a drop; the other facts have one row per key.
+            upsert_table(batch, table, list(spec.keys), spec.partition_by, repeats=name == "pit_stops")
         else:
             raw = self.source.read(name)
             raw = rows_up_to(raw, d) if through else raw.where(F.col("file_date") == d)
@@ -181,19 +182,29 @@ class RacingLake:
 
     def refresh_race_results(self, d: str, now: _dt.datetime) -> None:
         mart = self.mart_of_drop(d, now).select(*RACE_RESULTS_COLUMNS)
-        upsert_table(mart, self.presentation.table("race_results"), ["race_id", "driver_name"], "race_year")
+        self.upsert_race_results(mart)
 
-    def _touched_rows(self, d: str, now: _dt.datetime) -> DataFrame:
-        seasons = cut_lineage(self.mart_of_drop(d, now).select("race_year").distinct())
+    def upsert_race_results(self, rows: DataFrame) -> None:
+        """Merges enriched results by race and driver name; namesakes in one race replace together."""
+        upsert_table(rows, self.presentation.table("race_results"), ["race_id", "driver_name"], "race_year", repeats=True)
+
+    def _touched_seasons(self, d: str, now: _dt.datetime) -> DataFrame:
+        return cut_lineage(self.mart_of_drop(d, now).select("race_year").distinct())
+
+    def _season_rows(self, seasons: DataFrame, now: _dt.datetime) -> DataFrame:
         return refresh_groups(self.full_race_results(now, seasons), seasons, ["race_year"])
 
-    def refresh_driver_standings(self, d: str, now: _dt.datetime) -> DataFrame:
-        rows = cut_lineage(driver_standings(self._touched_rows(d, now)))
+    def refresh_driver_standings(self, d: str, now: _dt.datetime, seasons: DataFrame | None = None) -> DataFrame:
+        """Recomputes the seasons drop ``d`` touches, or the given ones (``race_year``, lineage cut)."""
+        seasons = self._touched_seasons(d, now) if seasons is None else seasons
+        rows = cut_lineage(driver_standings(self._season_rows(seasons, now)))
         replace_partitions(rows, self.presentation.table("driver_standings"), "race_year")
         return rows
 
-    def refresh_constructor_standings(self, d: str, now: _dt.datetime) -> DataFrame:
-        rows = cut_lineage(constructor_standings(self._touched_rows(d, now)))
+    def refresh_constructor_standings(self, d: str, now: _dt.datetime, seasons: DataFrame | None = None) -> DataFrame:
+        """As :meth:`refresh_driver_standings`, for teams."""
+        seasons = self._touched_seasons(d, now) if seasons is None else seasons
+        rows = cut_lineage(constructor_standings(self._season_rows(seasons, now)))
         upsert_table(rows, self.presentation.table("constructor_standings"), ["team", "race_year"], "race_year",
                      presorted=True, null_safe=True)
         return rows

@@ -179,11 +179,14 @@ def append_rows(spark: SparkSession, df: DataFrame, table: str, ddl: str) -> Non
         spark.catalog.dropTempView(view)
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table.replace("`", "")) if c.isPartition]
+
+
 def _insert_overwrite_dynamic(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     cols = spark.table(table).columns
-    parts = spark.catalog.listColumns(table.replace("`", ""))
-    by = [c.name for c in parts if c.isPartition]
+    by = partition_columns(spark, table)
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         cluster_by(df.select(*cols), by).write.insertInto(table, overwrite=True)
 
@@ -228,14 +231,15 @@ def reload_partitions(df: DataFrame, table: str, by: str, partitions: DataFrame)
 
 def _sql_literal(v) -> str:
     if v is None:
-        raise ValueError("NULL partition value")
+        return "NULL"
     if isinstance(v, (int, float)):
         return str(v)
     return "'" + str(v).replace("'", "''") + "'"
 
 
 def upsert_table(batch: DataFrame, table: str, keys: list[str], by: str,
-                 order_col: str = "file_date", presorted: bool = False, null_safe: bool = False) -> None:
+                 order_col: str = "file_date", presorted: bool = False, null_safe: bool = False,
+                 repeats: bool = False) -> None:
     """Keyed upsert into a partitioned table: create on first load, merge afterwards.
 
     The batch may hold several drops: per key the row with the greatest
@@ -244,6 +248,9 @@ def upsert_table(batch: DataFrame, table: str, keys: list[str], by: str,
     the keys must fix the partition (the partition column is a key or a
     function of one).  A NULL key never matches and is always inserted,
     unless ``null_safe`` makes NULL match NULL.
+
+    Several rows of one drop for a stored row are an error that leaves the table
+    as it was; ``repeats`` accepts them, for tables whose key isn't unique.
     """
     spark = batch.sparkSession
     source = batch if presorted else latest_per_key(batch, keys, order_col, null_safe)
@@ -253,7 +260,7 @@ def upsert_table(batch: DataFrame, table: str, keys: list[str], by: str,
     source = cut_lineage(source)
     target = spark.table(table)
     touched = restrict_to_partitions(target, source, by)
-    merged = merge_upsert(touched, source.select(*target.columns), keys, null_safe)
+    merged = merge_upsert(touched, source.select(*target.columns), keys, null_safe, repeats)
     _insert_overwrite_dynamic(cut_lineage(merged), table)
 
 

@@ -61,6 +61,19 @@ def test_merge_upsert_null_key_and_missing_rows(spark):
     assert rows(out, "k", "v") == sorted([(1, "a"), (2, "B"), (3, "c"), (None, "n"), (None, "m")], key=repr)
 
 
+@pytest.mark.parametrize("merge", [
+    lambda t, s: merge_upsert(t, s, ["k"]),
+    lambda t, s: merge_upsert(t, s, ["k"], null_safe=True),
+    lambda t, s: merge_columns(t, s, ["k"], ["v"]),
+])
+def test_two_source_rows_for_one_target_row_are_an_error(spark, merge):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING")
+    new_twice = spark.createDataFrame([(2, "B"), (3, "c"), (3, "C")], "k INT, v STRING")
+    assert rows(merge(target, new_twice), "k", "v") == [(1, "a"), (2, "B"), (3, "C"), (3, "c")]
+    with pytest.raises(Exception, match="ambiguous merge"):
+        merge(target, new_twice.union(spark.createDataFrame([(2, "b2")], "k INT, v STRING"))).collect()
+
+
 def test_merge_insert_only(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING")
     source = spark.createDataFrame([(2, "B"), (3, "c"), (None, "x")], "k INT, v STRING")
@@ -94,7 +107,7 @@ def test_latest_per_key_equals_sequential_merges(spark):
     b1 = spark.createDataFrame([(1, "a", "d1"), (2, "b", "d1"), (None, "n", "d1")], "k INT, v STRING, file_date STRING")
     b2 = spark.createDataFrame([(2, "B", "d2"), (3, "c", "d2"), (None, "n", "d2")], "k INT, v STRING, file_date STRING")
     b3 = spark.createDataFrame([(1, "A", "d3"), (1, "A2", "d3")], "k INT, v STRING, file_date STRING")
-    seq = merge_upsert(merge_upsert(b1, b2, ["k"]), b3, ["k"])
+    seq = merge_upsert(merge_upsert(b1, b2, ["k"]), b3, ["k"], repeats=True)
     once = latest_per_key(b1.unionByName(b2).unionByName(b3), ["k"])
     assert rows(seq, "k", "v", "file_date") == rows(once, "k", "v", "file_date")
 
