@@ -96,31 +96,39 @@ def write_snapshot(df: DataFrame, table: str) -> None:
 
 
 def writer_count(spark: SparkSession) -> int:
-    """Tasks for a partitioned write: the shuffle width, at least one per core.
-
-    An explicit count keeps adaptive execution from merging a small input
-    into one task that would then create every partition folder alone.
-    """
+    """Tasks for a write dealt out by ranges: the shuffle width, at least one per core."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
 def cluster_by(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Hash-clusters rows on the partition columns: one file per partition folder."""
-    return df.repartition(writer_count(df.sparkSession), *[F.col(c) for c in cols])
+    """Rows of one partition folder together, unless they are many: then several tasks share them.
+
+    Adaptive execution splits a partition beyond ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` by its
+    measured size, so a folder gets one file, or several large ones.  Write inside :func:`shared_writes`.
+    """
+    return df.hint("rebalance", *cols)
+
+
+@contextlib.contextmanager
+def shared_writes(spark: SparkSession) -> Iterator[None]:
+    """Keeps all cores busy with a small write too, rather than one task that creates every partition folder."""
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+        yield
 
 
 def write_partitioned(df: DataFrame, table: str, by: str | list[str], spread: str | None = None) -> None:
     """Replaces a whole table, laid out in folders by ``by``.
 
-    Rows are clustered by the partition columns first, so each partition
-    folder gets one file and the folders are written by parallel tasks.  When
-    one partition may hold much of the table, ``spread`` names a column by
-    whose ranges several tasks share it.
+    Rows are clustered by the partition columns first, so the folders are written by
+    parallel tasks and a large one by several (:func:`cluster_by`).  ``spread`` names a
+    column by whose ranges the rows of a folder are dealt out instead, whatever their size,
+    so that a filter on it skips files.
     """
     cols = [by] if isinstance(by, str) else list(by)
     rows = df.repartitionByRange(writer_count(df.sparkSession), *cols, spread) if spread else cluster_by(df, cols)
-    rows.write.mode("overwrite").format("parquet").partitionBy(*cols).saveAsTable(table)
+    with shared_writes(df.sparkSession):
+        rows.write.mode("overwrite").format("parquet").partitionBy(*cols).saveAsTable(table)
 
 
 def write_path(df: DataFrame, path: str, by: list[str] | None = None) -> None:
@@ -187,7 +195,7 @@ def _insert_overwrite_dynamic(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     cols = spark.table(table).columns
     by = partition_columns(spark, table)
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), shared_writes(spark):
         cluster_by(df.select(*cols), by).write.insertInto(table, overwrite=True)
 
 
@@ -226,7 +234,8 @@ def reload_partitions(df: DataFrame, table: str, by: str, partitions: DataFrame)
     kept = cut_lineage(df)
     drop_partitions(spark, table, by, partitions)
     cols = spark.table(table).columns
-    kept.select(*cols).write.insertInto(table)
+    with shared_writes(spark):
+        cluster_by(kept.select(*cols), [by]).write.insertInto(table)
 
 
 def _sql_literal(v) -> str:

@@ -3,8 +3,8 @@
 Schemas are applied on read (a DDL string or ``StructType``).  No parse mode
 is set, so a malformed field becomes NULL and the rest of the row survives.
 CSV binds columns by position, JSON by (case-sensitive) name.  A multi-line
-JSON file cannot be split, so each such file is one task: deliver many
-files rather than one large one.
+JSON file is read whole by one task; :mod:`dropline.sources.json_arrays` reads
+a large array with many.
 """
 
 from __future__ import annotations

@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropline.sources.json_arrays import scan_large_json_array
+
 
 def rows_of_drop(raw: DataFrame, file_date: str) -> DataFrame:
     """Rows of one drop and no other."""
@@ -106,13 +108,18 @@ class LandingFolders:
         """A dataset's rows with their ``file_date``; none if no file of it was delivered."""
         spec, drop = self.specs[name], file_date or self.drop
         csv = spec.landing_format == "csv"
-        reader = (self.spark.read.format(spec.landing_format).schema(spec.raw_ddl)
-                  .options(**spec.landing_options, **(CSV_OPTIONS if csv else {})))
-        df = _if_found(lambda: reader.load(self.path(name, drop or "*")))
+        path, file = self.path(name, drop or "*"), F.col("_metadata.file_path")
+        if spec.landing_format == "json" and spec.landing_options.get("multiLine") == "true":
+            file = F.col("_file")
+            df = _if_found(lambda: scan_large_json_array(self.spark, path, spec.raw_ddl))
+        else:
+            reader = (self.spark.read.format(spec.landing_format).schema(spec.raw_ddl)
+                      .options(**spec.landing_options, **(CSV_OPTIONS if csv else {})))
+            df = _if_found(lambda: reader.load(path))
         if df is None:
             return self.spark.createDataFrame([], spec.raw_ddl).withColumn("file_date", F.lit(drop).cast("string"))
-        columns = [F.nullif(c, F.lit("")).alias(c) if csv and t == "string" else F.col(c) for c, t in df.dtypes]
-        return df.select(*columns, (F.lit(drop) if drop else _drop_date(F.col("_metadata.file_path"))).alias("file_date"))
+        columns = [F.nullif(c, F.lit("")).alias(c) if csv and t == "string" else F.col(c) for c, t in df.dtypes if c != "_file"]
+        return df.select(*columns, (F.lit(drop) if drop else _drop_date(file)).alias("file_date"))
 
 
 def _drop_date(path: Column) -> Column:

@@ -17,6 +17,7 @@ from dropline.sinks.tables import (
     register_external,
     reload_partitions,
     replace_partitions,
+    session_conf,
     temp_view,
     upsert_table,
     write_external,
@@ -53,6 +54,27 @@ def test_snapshot_partitioned_and_views(spark, zone):
     assert spark.table(view).count() == 1
 
 
+@pytest.mark.parametrize("write", ["whole", "replace", "upsert", "reload"])
+def test_every_write_splits_a_partition_by_its_size(spark, zone, write):
+    df = (spark.range(0, 40_000, 1, 8).withColumn("v", F.sha2(F.col("id").cast("string"), 256))
+          .withColumn("season", F.when(F.col("id") % 20 != 0, 2020).otherwise((F.col("id") % 400).cast("int"))))
+    table = zone.table("seasons")
+    with session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "256kb"):
+        write_partitioned(df if write == "whole" else df.where("id < 100"), table, "season")
+        if write == "replace":
+            replace_partitions(df, table, "season")
+        elif write == "upsert":
+            upsert_table(df, table, ["id", "season"], "season",
+                         presorted=True)
+        elif write == "reload":
+            reload_partitions(df, table, "season", df.select("season").distinct())
+    assert zone.read("seasons").count() == 40_000
+    files = zone.read("seasons").select("season", F.input_file_name()).distinct()
+    n = {r[0]: r[1] for r in files.groupBy("season").count().collect()}
+    # Only seasons that were dealt to the same task as the large one are split with it.
+    assert n.pop(2020) >= 4 and sum(files == 1 for files in n.values()) > len(n) / 2
+
+
 def test_large_partition_is_written_by_several_tasks(spark, zone):
     df = spark.range(2000).withColumn("version", F.when(F.col("id") < 1900, 1).otherwise(2))
     write_partitioned(df, zone.table("wide"), "version", spread="id")

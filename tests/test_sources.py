@@ -1,11 +1,15 @@
 """Raw drops exported in their delivered formats read back unchanged."""
 
+import json
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from dropline.plans.racing.specs import DATASETS, SPECS
+from dropline.sinks.tables import session_conf
+from dropline.sources.json_arrays import scan_large_json_array
 from dropline.sources.landing import EXPORT_LAYOUT, export_landing_files, publish_drops
 from dropline.sources.raw import DropTables, LandingFolders, snapshot_as_of
 
@@ -54,3 +58,28 @@ def test_publish_drops_one_folder_per_drop(spark, tables):
     back = spark.read.parquet(root)
     assert back.count() == raw.count()
     assert back.select("file_date").distinct().count() == raw.select("file_date").distinct().count()
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+def test_one_json_array_is_read_by_several_tasks(spark, indent):
+    # Made-up texts full of what separates elements outside of texts.
+    rng, bits = random.Random(1), ["}", "{", '"', ",", "[", "]", "\\", "},{", "a", "é", ":", " ", '},{"id":5}', "\n"]
+    text = lambda n: "".join(rng.choice(bits) for _ in range(rng.randrange(n)))
+    rows = [{"id": i, "t": text(12), "name": {"f": text(5), "s": None if i % 7 == 0 else "x"}} for i in range(2000)]
+    path = f"{tempfile.mkdtemp(prefix='array-')}/one.json"
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump(rows, file, indent=indent, ensure_ascii=False)
+    with session_conf(spark, "spark.sql.files.maxPartitionBytes", "20000"):
+        assert spark.read.option("lineSep", "}").text(path).select(F.spark_partition_id()).distinct().count() > 4
+        got = scan_large_json_array(spark, path, "id INT, t STRING, name STRUCT<f: STRING, s: STRING>").collect()
+    assert sorted((r.id, r.t, r.name.f, r.name.s) for r in got) == [
+        (r["id"], r["t"], r["name"]["f"], r["name"]["s"]) for r in rows]
+
+
+def test_json_array_without_rows_or_with_lists(spark):
+    path = f"{tempfile.mkdtemp(prefix='array-')}/none.json"
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("[ ]\n")
+    assert scan_large_json_array(spark, path, "id INT").collect() == []
+    with pytest.raises(ValueError, match="lists"):
+        scan_large_json_array(spark, path, "id INT, laps ARRAY<INT>")
