@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dropline.functions import utc_midnight
 from dropline.operators import history as hist
-from dropline.operators.changes import update_where
+from dropline.operators.changes import merge_upsert, update_where
 from dropline.operators.conform import stamp_lineage
 from dropline.plans.racing import analytics
 from dropline.plans.racing.catchup import SCORED_COLUMNS
@@ -502,10 +502,36 @@ def _history_lake(spark, folder) -> tuple[RacingLake, str]:
     return lake, table
 
 
+def append_results_version(lake: RacingLake, d: str, version: int) -> bool:
+    """Adds what results drop ``d`` changes as one version to the history, and tells whether it changed anything.
+
+    The state before is read from the history, for the races the drop holds only.
+    """
+    table = lake.processed.table("results_history")
+    batch = cut_lineage(fact_batch(lake.source, "results", d, only_drop=True).select(*HISTORY_BUSINESS))
+    if lake.processed.exists("results_history"):
+        known = lake.processed.read("results_history").join(batch.select("race_id").distinct(), "race_id", "left_semi")
+        before = hist.read_current(known)
+    else:
+        before = batch.limit(0)
+    changes = cut_lineage(hist.record_changes(before, merge_upsert(before, batch, ["result_id", "race_id"]), version,
+                                              utc_midnight(F.lit(d)), "MERGE"))
+    if changes.isEmpty():
+        return False
+    if version == 1:
+        write_partitioned(changes, table, "_version", spread="result_id")
+    else:
+        changes.select(*lake.processed.read("results_history").columns).hint("rebalance").write.insertInto(table)
+    return True
+
+
 def record_changes(spark, folder):
-    """Row history of the processed results: each drop's load is a version of added and removed rows."""
-    lake, table = _history_lake(spark, folder)
-    return spark.table(table).select(*HISTORY_BUSINESS, "_version", "_changed_at", "_operation", "_weight")
+    """Row history of the processed results: each drop's load appends a version of added and removed rows."""
+    lake = _lake(spark, folder)
+    version = 0
+    for d in [r[0] for r in lake.source.read("results").select("file_date").distinct().orderBy("file_date").collect()]:
+        version += append_results_version(lake, d, version + 1)
+    return lake.processed.read("results_history").select(*HISTORY_BUSINESS, "_version", "_changed_at", "_operation", "_weight")
 
 
 def read_current(spark, folder):
