@@ -122,6 +122,40 @@ class LandingFolders:
         return df.select(*columns, (F.lit(drop) if drop else _drop_date(file)).alias("file_date"))
 
 
+class IntactLines:
+    """Landing folders whose damaged lines are kept aside instead of loaded in part.
+
+    A line is damaged if it can't be read as a whole: broken JSON, or CSV with too few or too many values.  A
+    value that doesn't fit its column's type is NULL, as elsewhere, and no damage.  Only formats of one row
+    per line have lines to reject.
+    """
+
+    def __init__(self, source: LandingFolders):
+        self.source, self.spark = source, source.spark
+
+    def lines(self, name: str) -> DataFrame:
+        """Every delivered line: the raw columns, ``file_date``, ``file``, and ``rejected``, its text if it's damaged."""
+        spec = self.source.specs[name]
+        if spec.landing_options.get("multiLine") == "true":
+            raise ValueError(f"{name} isn't delivered in lines")
+        kinds = self.spark.createDataFrame([], spec.raw_ddl).dtypes
+        # Values are read as text first: a wrong type would make a reader call the line damaged.
+        text = ", ".join(f"`{c}` {t if t.startswith('struct') else 'string'}" for c, t in kinds)
+        csv = spec.landing_format == "csv"
+        options = {**spec.landing_options, **(CSV_OPTIONS if csv else {}), "mode": "PERMISSIVE",
+                   "columnNameOfCorruptRecord": "rejected"}
+        rows = (self.spark.read.format(spec.landing_format).schema(f"{text}, rejected string").options(**options)
+                .load(self.source.path(name)))
+        value = lambda c, t: (F.nullif(c, F.lit("")) if csv else F.col(c)) if t == "string" else (
+            F.col(c) if t.startswith("struct") else F.col(c).try_cast(t))
+        return rows.select(*[value(c, t).alias(c) for c, t in kinds], _drop_date(F.col("_metadata.file_path")).alias("file_date"),
+                           F.col("_metadata.file_path").alias("file"), "rejected")
+
+    def read(self, name: str) -> DataFrame:
+        """The intact lines' rows, as :meth:`LandingFolders.read` returns them."""
+        return self.lines(name).where("rejected is null").drop("file", "rejected")
+
+
 def _drop_date(path: Column) -> Column:
     """The date in the last folder name that ends with one."""
     return F.regexp_extract(path, r"^.*[/=](\d{4}-\d{2}-\d{2})/", 1)

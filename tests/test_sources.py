@@ -3,6 +3,7 @@
 import json
 import random
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from dropline.plans.racing.specs import DATASETS, SPECS
 from dropline.sinks.tables import session_conf
 from dropline.sources.json_arrays import scan_large_json_array
 from dropline.sources.landing import EXPORT_LAYOUT, export_landing_files, publish_drops
-from dropline.sources.raw import DropTables, LandingFolders, snapshot_as_of
+from dropline.sources.raw import DropTables, IntactLines, LandingFolders, snapshot_as_of
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,26 @@ def test_json_array_without_rows_or_with_lists(spark):
     assert scan_large_json_array(spark, path, "id INT").collect() == []
     with pytest.raises(ValueError, match="lists"):
         scan_large_json_array(spark, path, "id INT, laps ARRAY<INT>")
+
+
+def test_damaged_lines_are_kept_aside(spark):
+    # Made-up deliveries: one line of each file breaks off, one CSV line has a value too many.
+    root = Path(tempfile.mkdtemp(prefix="damaged-"))
+    files = {
+        "results": ['{"resultId": 1, "raceId": 7, "position": "\\\\N", "grid": "pit"}', '{"resultId": 2, "raceId": 7', '{"resultId": 3}'],
+        "lap_times": ["7,1,1,2,1:20.5,80500", "7,1,2", "7,1,3,\\N,,x", "7,1,4,1,1:21.0,81000,9"],
+    }
+    for name, lines in files.items():
+        folder = root / EXPORT_LAYOUT.format(file_date="2021-01-03", name=name)
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    source = IntactLines(LandingFolders(spark, str(root), SPECS, EXPORT_LAYOUT))
+    got = source.read("results").orderBy("resultId").collect()
+    assert [(r.resultId, r.raceId, r.position, r.grid, r.file_date) for r in got] == [
+        (1, 7, "\\N", None, "2021-01-03"), (3, None, None, None, "2021-01-03")]
+    laps = source.read("lap_times").orderBy("lap").collect()
+    assert [(r.lap, r.position, r.time, r.milliseconds) for r in laps] == [(1, 2, "1:20.5", 80500), (3, None, None, None)]
+    for name, damaged in (("results", [1]), ("lap_times", [1, 3])):
+        rejected = source.lines(name).cache().where("rejected is not null").collect()
+        assert sorted(r.rejected for r in rejected) == sorted(files[name][i] for i in damaged)
+        assert all(r.file.endswith("part.txt") for r in rejected)
