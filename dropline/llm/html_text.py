@@ -24,7 +24,7 @@ from dropline.llm.words import parts
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
-_LABEL = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _SENTENCE = re.compile(r"[.,;:!?…。，、]")
 
 #: Elements whose content is never text of the page.
@@ -44,6 +44,10 @@ MARKS = frozenset("""ad ads advert advertisement advertising adsense sponsor spo
     pager""".split())
 #: Those of them that mark what readers wrote, which can be longer than the article.
 READERS = frozenset("comment comments disqus reply replies respond".split())
+#: Words that an id of such an element may hold besides.  An id with others, like ``related-work``, names a section.
+LAYOUT = frozenset("""area articles bar block body bottom box btn button col column container content desktop extra first form group
+    inner item items last layout left link links list lower main mobile news outer page panel placeholder post posts right root
+    row section side site slot stories the top unit upper wrap wrapper zone""".split())
 #: Share of the page's text above which a marked element or a form is taken for a wrapper of the page.
 MOST = 0.5
 MOST_OF_READERS = 0.9
@@ -79,14 +83,13 @@ def _boilerplate(name: str, attributes: str, in_article: bool) -> float:
         return 1.0
     most = MOST if name in FORMS else 0.0
     if attributes.strip() and name not in ("html", "body", "article", "main"):
-        for label, *values in _LABEL.findall(attributes):
-            value = "".join(values).lower()
-            if label.lower() == "hidden" or label.lower() == "aria-hidden" and value == "true":
-                return 1.0
-            if label.lower() in ("class", "id", "role"):
-                words = set(re.split(r"[^a-z]+", value))
-                if not MARKS.isdisjoint(words):
-                    most = max(most, MOST if READERS.isdisjoint(words) else MOST_OF_READERS)
+        given = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
+        if "hidden" in given or given.get("aria-hidden") == "true":
+            return 1.0
+        for label in {"class", "id", "role"} & given.keys():
+            words = {w for w in re.split(r"[^a-z]+", given[label]) if w}
+            if not MARKS.isdisjoint(words) and (label != "id" or words <= MARKS | LAYOUT):
+                most = max(most, MOST if READERS.isdisjoint(words) else MOST_OF_READERS)
     return 1.0 if most and name in INLINE else most
 
 
@@ -168,7 +171,10 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
 
 
 def scores(found: list[Block]) -> np.ndarray:
-    """Each block's path ratio of text times that of punctuation, both smoothed over neighbours."""
+    """Each path's ratio of text times that of punctuation, both smoothed over neighbours, for every block.
+
+    A short block next to a long one is lifted by it, so the median over the whole path counts.
+    """
     paths = {p: i for i, p in enumerate(dict.fromkeys(b.path for b in found))}
     path = np.array([paths[b.path] for b in found])
     count = np.bincount(path)
@@ -177,7 +183,8 @@ def scores(found: list[Block]) -> np.ndarray:
         ratio = (np.bincount(path, values) / count)[path]
         padded = np.pad(ratio, 1, mode="edge")
         fused *= 0.25 * padded[:-2] + 0.5 * ratio + 0.25 * padded[2:]
-    return np.sqrt(fused)
+    by_path = np.split(np.sqrt(fused)[np.argsort(path, kind="stable")], np.cumsum(count)[:-1])
+    return np.array([np.median(own) for own in by_path])[path]
 
 
 def main_text(page: str | None) -> str:
@@ -199,12 +206,18 @@ def main_text(page: str | None) -> str:
     root = max([n for n in enough if tags[n] in ("article", "main")] or enough, default=None)
     if root is None:
         return " ".join(b.text for b in found)
-    whole, above = {root}, {n for b in found if root in b.within for n in b.within if n < root}
-    for block, own in zip(found, chosen, strict=True):
-        if own and root not in block.within:
-            around = [n for n in block.within if tags[n] in GROUPS and n not in above]
-            whole.update([n for n in around if tags[n] in ("article", "main")][-1:] or around[-1:])
-    taken = chosen | np.array([not whole.isdisjoint(b.within) for b in found])
+    if tags[root] in ("body", "html"):
+        # Nothing but the page holds the text, so it reaches from its first selected block to its last.
+        first, last = np.flatnonzero(chosen)[[0, -1]]
+        taken = np.zeros(len(found), bool)
+        taken[first:last + 1] = True
+    else:
+        whole, above = {root}, {n for b in found if root in b.within for n in b.within if n < root}
+        for block, own in zip(found, chosen, strict=True):
+            if own and root not in block.within:
+                around = [n for n in block.within if tags[n] in GROUPS and n not in above]
+                whole.update([n for n in around if tags[n] in ("article", "main")][-1:] or around[-1:])
+        taken = chosen | np.array([not whole.isdisjoint(b.within) for b in found])
     # Headings and paragraphs between two parts belong to the text, and so do headings right before it.
     first, last = np.flatnonzero(taken)[[0, -1]]
     for i in np.flatnonzero(~taken[first:last]) + first:

@@ -152,6 +152,30 @@ def test_an_advert_longer_than_the_article_stays_out():
     assert html_text.main_text(page) == "Short news."
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div style="overflow:hidden">', '<div data-hidden="false">', '<div title="a hidden gem">', "<div class=hidden-menu-space data-x='hidden'>"])
+def test_only_hiding_attributes_hide(wrapper):
+    text = "One long sentence of the article, with commas, and more words to read. " * 4
+    page = f"<body><ul><li>Home</li></ul>{wrapper}<article><h1>Title</h1><p>{text}</p></article></div></body>"
+    assert html_text.main_text(page) == f"Title {text.strip()}"
+    assert html_text.main_text(page.replace("<p>", "<p hidden>")) == "Title"
+
+
+def test_sections_named_like_boilerplate_stay():
+    text = "One long sentence of the article, with commas, and more words to read. " * 4
+    page = (f"<article><p>{text}</p><section id='related-work'><p>{text}</p></section><p id=notice-of-death>He died, aged 90.</p>"
+            f"<div id='related-posts'><p>Other, newer posts.</p></div></article>")
+    assert html_text.main_text(page) == f"{text}{text}He died, aged 90."
+
+
+def test_plain_lists_around_paragraphs_in_the_body_are_menus():
+    text = "One long sentence of the article, with commas, and more words to read. " * 4
+    menu = "<ul><li>Home</li><li>News</li><li>About us</li></ul>"
+    page = f"<body>{menu}<h1>Title</h1><p>{text}</p><ul><li>A point</li></ul><p>{text}</p>{menu}</body>"
+    assert html_text.main_text(page) == f"Title {text}A point {text.strip()}"
+
+
+
 def test_extract_keeps_columns(spark):
     rows = spark.createDataFrame([(1, "u", "<p>x</p>", "old"), (2, None, None, "old")],
                                  "page_id long, url string, html string, text string")
