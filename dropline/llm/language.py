@@ -27,9 +27,12 @@ FILE = "byte_bpe_multi_50k.tiktoken"
 #: Labelled texts of each language that the model is fitted on, and distinct words counted in them.
 SAMPLE_TEXTS = 1000
 SAMPLE_WORDS = 30_000
-#: Longest piece, and longest run of letters scored at once, in bytes; a longer run is scored in parts.
+#: Longest piece in bytes.
 PIECE = 10
-RUN = 30
+#: Bytes of a word that are fitted together; pieces across the ends of a stretch aren't counted in the fit.
+STRETCH = 30
+#: Places looked up at once when a run of letters is scored, and runs times places.
+PLACES, CELLS = 4096, 400_000
 UNDETERMINED = "und"
 _LETTERS = regex.compile(r"\p{L}+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -55,6 +58,11 @@ def _hash(pieces: list[bytes]) -> np.ndarray:
     return out
 
 
+def _matrix(runs: list[bytes]) -> np.ndarray:
+    """Runs of one length as rows of bytes."""
+    return np.frombuffer(b"".join(runs), np.uint8).reshape(len(runs), -1)
+
+
 @dataclass
 class LanguageModel:
     """Piece probabilities per language; the last row, all zero, stands for no piece."""
@@ -63,30 +71,31 @@ class LanguageModel:
     keys: np.ndarray
     probabilities: np.ndarray
 
-    def _edges(self, runs: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Lengths, and per piece length k the piece that starts at every place of every run."""
-        lengths = np.array([len(r) for r in runs])
-        width = int(lengths.max())
-        raw = np.frombuffer(b"".join(r.ljust(width, b"\0") for r in runs), np.uint8).reshape(len(runs), width)
+    def _edges(self, raw: np.ndarray) -> list[np.ndarray]:
+        """Per piece length k the piece that starts at every place of every run; rows of ``raw`` are runs."""
+        width = raw.shape[1]
         none, edges = len(self.keys), []
         h = np.zeros_like(raw, np.uint64)
         for k in range(1, min(PIECE, width) + 1):
             h = h[:, :width - k + 1] * _MULTIPLIER + raw[:, k - 1:] + np.uint64(1)
             at = np.minimum(np.searchsorted(self.keys, h.ravel()), none - 1).reshape(h.shape)
             edges.append(np.where(self.keys[at] == h, at, none))
-        return lengths, edges
+        return edges
 
-    def forward(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Per run and place, the summed probability of everything before it; also lengths and edges."""
-        lengths, edges = self._edges(runs)
-        width = int(lengths.max())
+    def forward(self, runs: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Per place, run and language the summed probability of everything before it, and the edges.
+
+        For runs of one length, short enough for their probabilities to be numbers.
+        """
+        edges = self._edges(_matrix(runs))
+        width = len(runs[0])
         alpha = np.zeros((width + 1, len(runs), len(self.languages)))
         alpha[0] = 1
         for end in range(1, width + 1):
             for k in range(1, min(PIECE, end) + 1):
                 piece = edges[k - 1][:, end - k]
                 alpha[end] += alpha[end - k] * self.probabilities[piece]
-        return alpha, lengths, edges
+        return alpha, edges
 
     def log_probability(self, runs: list[bytes]) -> np.ndarray:
         """Logarithm of each run's probability per language, up to a constant per byte."""
@@ -95,21 +104,35 @@ class LanguageModel:
         lengths = np.array([len(runs[i]) for i in order])
         at = 0
         while at < len(order):
-            end = min(at + 20_000, int(np.searchsorted(lengths, lengths[at], side="right")))
-            chosen = order[at:end]
-            alpha, _, _ = self.forward([runs[i] for i in chosen])
-            out[chosen] = np.log(np.maximum(alpha[-1], 1e-250))
+            end = min(at + max(1, CELLS // int(lengths[at])), int(np.searchsorted(lengths, lengths[at], side="right")))
+            out[order[at:end]] = self._whole_runs(_matrix([runs[i] for i in order[at:end]]))
             at = end
         return out
 
+    def _whole_runs(self, raw: np.ndarray) -> np.ndarray:
+        """The forward sums over runs of one length, however long: only the last ``PIECE`` places are kept."""
+        last = [np.ones((len(raw), len(self.languages)))]
+        scaled = np.zeros_like(last[0])
+        for begin in range(0, raw.shape[1], PLACES):
+            first = max(0, begin - PIECE + 1)
+            edges = self._edges(raw[:, first:begin + PLACES])
+            for end in range(begin + 1, min(begin + PLACES, raw.shape[1]) + 1):
+                total = np.zeros_like(scaled)
+                for k, before in enumerate(last, 1):
+                    total += before * self.probabilities[edges[k - 1][:, end - k - first]]
+                last = [total, *last[:PIECE - 1]]
+                if end % 32 == 0:                       # every byte is a piece, so no sum is zero
+                    scaled += np.log(total)
+                    last = [before / total for before in last]
+        return scaled + np.log(last[0])
+
     def score_words(self, words: list[str]) -> np.ndarray:
         """Per word its log probability in each language, and its number of letter runs."""
         runs, owner = [], []
         for i, word in enumerate(words):
             for letters in _LETTERS.findall(word.lower()):
-                data = b" " + letters.encode("utf-8")
-                runs += [data[a:a + RUN] for a in range(0, len(data), RUN)]
-                owner += [i] * (len(runs) - len(owner))
+                runs.append(b" " + letters.encode("utf-8"))
+                owner.append(i)
         out = np.zeros((len(words), len(self.languages) + 1))
         if runs:
             scores = np.column_stack((self.log_probability(runs), np.ones(len(runs))))
@@ -133,15 +156,15 @@ def fit(counts: dict[str, dict[str, int]], pieces: list[bytes], rounds: int = 4)
         weights: dict[bytes, int] = {}
         for word, n in counts[language].items():
             data = b" " + word.lower().encode("utf-8")
-            for a in range(0, len(data), RUN):
-                weights[data[a:a + RUN]] = weights.get(data[a:a + RUN], 0) + n
+            for a in range(0, len(data), STRETCH):
+                weights[data[a:a + STRETCH]] = weights.get(data[a:a + STRETCH], 0) + n
         by_length: dict[int, list[bytes]] = {}
         for run in weights:
             by_length.setdefault(len(run), []).append(run)
         for _ in range(rounds):
             used = np.zeros(len(pieces) + 1)
             for runs in by_length.values():
-                alpha, lengths, edges = model.forward(runs)
+                alpha, edges = model.forward(runs)
                 n = np.array([weights[r] for r in runs], float)
                 beta = np.zeros(alpha.shape[:2])
                 width = len(beta) - 1

@@ -339,6 +339,23 @@ def test_forward_pass_sums_all_segmentations():
     assert math.isclose(float(model.log_probability([b" abab"])[0, 0]), math.log(total(b" abab")), rel_tol=1e-9)
 
 
+def test_long_runs_are_scored_whole():
+    rng = random.Random(4)
+    stems = ["語", "言", "は", "the", "ing"]
+    model = language.fit({"aa": {"".join(rng.choices(stems, k=4)): 3 for _ in range(50)}, "bb": {"other": 1, "words": 2}},
+                         language.read_pieces())
+    known = {key: row for key, row in zip(model.keys.tolist(), model.probabilities, strict=False)}
+    for run in (b" " + "".join(rng.choices(stems, k=n)).encode() for n in (3, 9, 40, 500, 3000)):
+        sums, scale = [np.ones(2)], 0.0
+        for end in range(1, len(run) + 1):
+            sums.append(sum(sums[-k] * known.get(int(language._hash([run[end - k:end]])[0]), 0.0)
+                            for k in range(1, min(language.PIECE, end) + 1)))
+            if end % 10 == 0:
+                scale += np.log(sums[-1])
+                sums = [s / sums[-1] for s in sums[-language.PIECE:]]
+        assert np.allclose(model.log_probability([run])[0], scale + np.log(sums[-1]), rtol=1e-9)
+
+
 def test_quality_measurements(spark):
     text = "a b c a b c d\n#x# y\n#x# y\n\nÉÉ"
     rows = quality_rules.ledger(spark.createDataFrame([(1, text), (2, None), (3, " ")], "doc_id long, text string"))
