@@ -251,6 +251,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = (classes.join(groups, classes["first_id"] == groups["id"], "left")
                .select("print", F.coalesce("component", "first_id").alias("component")))
     out = features.select("doc_id", "n_shingles", "print").join(classes, "print", "left")
-    component = F.coalesce("component", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

@@ -4,7 +4,7 @@ A vector is rotated into a longer space by a fixed random matrix with orthonorma
 as the signs of its coordinates, with two numbers: its length, and how well the signs point along
 it.  Signs and numbers estimate inner products with a known error, so only candidates whose upper
 bound reaches the k-th best lower bound are compared exactly.  Queries and candidates meet in
-blocks; every candidate is looked at, and no task holds more than two blocks.
+blocks; every candidate is looked at, and each pair of blocks can be a task of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bits per dimension of a code; more bits give tighter bounds.
@@ -119,21 +119,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     Scores are exact, in double precision; ties go to the smaller id, and a query never finds its
     own id.  Vectors that are null, zero or hold a null or a value that isn't finite take no part,
     nor do null ids.  All vectors must have the same dimensions.  With fewer than ``k`` candidates
-    all are returned.
+    all are returned.  Query rows that share an id are one query, with the least of their vectors; repeated
+    candidate rows are candidates each.
     """
     def usable(rows: DataFrame) -> DataFrame:
         return rows.select(F.col(key).alias("id"), F.col(vector).alias("vector")).where(
             "id is not null and vector is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
 
-    rows, asked = usable(vectors), usable(queries)
+    rows, asked = usable(vectors), usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     n, m = rows.count(), asked.count()
-    blocks = max(1, -(-m // QUERIES))
-    candidates = (rows.repartition(max(1, -(-n // CANDIDATES))).mapInArrow(_blocks(CANDIDATES), _BLOCK)
-                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    shares, blocks = max(1, -(-n // CANDIDATES)), max(1, -(-m // QUERIES))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    candidates = (rows.repartition(shares).mapInArrow(_blocks(CANDIDATES), _BLOCK)
+                  .withColumn("share", F.spark_partition_id()).withColumn("block", every(blocks)))
     asking = (asked.repartition(blocks).mapInArrow(_blocks(QUERIES), _BLOCK)
               .select(F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int").alias("block"),
-                      F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")))
-    found = (candidates.join(asking, "block").drop("block")
+                      F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+              .withColumn("share", every(shares)))
+    found = (candidates.join(asking, ["share", "block"]).drop("share", "block")
              .mapInArrow(_search(k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

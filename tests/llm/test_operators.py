@@ -339,6 +339,18 @@ def test_forward_pass_sums_all_segmentations():
     assert math.isclose(float(model.log_probability([b" abab"])[0, 0]), math.log(total(b" abab")), rel_tol=1e-9)
 
 
+def test_repeated_and_null_ids(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    got = near_duplicates(spark.createDataFrame([(5, text), (None, text), (7, text)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in got} == {(5, 5, True), (None, None, True), (7, 5, False)}
+    rng = np.random.default_rng(1)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 8)))]
+    vectors = spark.createDataFrame([*rows, rows[3], rows[40]], "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id % 20 = 0"), k=10).collect()
+    assert Counter(r.query_id for r in found) == {0: 10, 20: 10, 40: 10}
+    assert all(sorted(r.rank for r in found if r.query_id == q) == list(range(1, 11)) for q in (0, 20, 40))
+
+
 def test_long_runs_are_scored_whole():
     rng = random.Random(4)
     stems = ["語", "言", "は", "the", "ing"]
