@@ -21,13 +21,19 @@ CERTAIN = 0.99
 SIMILAR = 80
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key that only equal rows share, so a decision on one never meets another with its id."""
+    return docs.withColumn("_key", F.xxhash64(*docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a network trained on the labelled ones doesn't find toxic."""
     labelled = table(spark, folder, "documents").select("doc_id", "text").join(
         table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scores = toxicity.score(docs, toxicity.train(labelled))
-    toxic = scores.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    scores = toxicity.score(rows.select(F.col("_key").alias("doc_id"), "text"), toxicity.train(labelled))
+    toxic = scores.where(F.col("score") >= toxicity.THRESHOLD).select(F.col("doc_id").alias("_key"))
+    return rows.join(toxic, "_key", "left_anti").select(docs.columns)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,15 +45,15 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
     model = language.train(labelled, language.read_pieces())
     if not model.languages:
         return docs
-    found = language.identify(docs, model)
-    found = found.select(F.col("doc_id").alias("_id"), "lang_pred", F.col("score").alias("_score"),
-                         "languages")
+    rows = _keyed(docs)
+    found = language.identify(rows.select(F.col("_key").alias("doc_id"), "text"), model).select(
+        F.col("doc_id").alias("_key"), "lang_pred", F.col("score").alias("_score"), "languages")
     wrong = (F.col("lang_pred") == language.UNDETERMINED) | (
         (F.col("lang_pred") != F.col("lang")) & (F.col("_score") >= CERTAIN)
         & F.col("lang").isin(model.languages)
         & ~F.array_contains("languages", F.col("lang")))
-    rejected = docs.select("doc_id", "lang").join(found, F.col("doc_id") == F.col("_id")).where(wrong)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rejected = rows.select("_key", "lang").join(found, "_key").where(wrong)
+    return rows.join(rejected.select("_key"), "_key", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
