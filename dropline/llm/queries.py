@@ -41,7 +41,7 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     return mix(table(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", F.col("taken").cast("long"), "source", "copies")
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies", "turns")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
