@@ -396,9 +396,15 @@ def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_results_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The scored top-ten table after merging every drop's top-ten finishes in date order."""
-    lake, d = caught_up_lake(spark, folder, marts=True, tables=_MART_INPUTS + ("calculated_race_results",))
-    lake.run_drop(d, tables=_MART_INPUTS + ("calculated_race_results",))
+    """The scored top-ten table after merging every drop's top-ten finishes, one drop at a time in date order.
+
+    Each merge rewrites only the seasons its drop touches and takes names and seasons as of that drop.
+    """
+    lake = _lake(spark, folder)
+    dates = lake.source.read("results").select("file_date").distinct().orderBy("file_date")
+    for (d,) in dates.collect():
+        dims = {n: dimension_as_of(lake.source, n, d, distinct=True) for n in ("races", "drivers", "constructors")}
+        lake.refresh_scored(d, utc_now(), dims)
     return lake.presentation.read("calculated_race_results").select(*SCORED_COLUMNS)
 
 

@@ -209,10 +209,13 @@ class RacingLake:
                      presorted=True, null_safe=True)
         return rows
 
-    def refresh_scored(self, d: str, now: _dt.datetime) -> None:
-        """Merges the drop's top-ten finishes: new keys inserted, matches updated."""
+    def refresh_scored(self, d: str, now: _dt.datetime, dims: dict[str, DataFrame] | None = None) -> None:
+        """Merges the drop's top-ten finishes: new keys inserted, matches updated.
+
+        Names and seasons come from ``dims``, by default the stored dimensions.
+        """
         from dropline.sinks.tables import merge_columns_table
-        dims = self._dims_now()
+        dims = dims or self._dims_now()
         rows = self.written_by("results", d).where(F.col("position") <= 10)
         batch = (rows.join(dims["drivers"].select("driver_id", F.col("name").alias("driver_name")), "driver_id")
                  .join(dims["constructors"].select("constructor_id", F.col("name").alias("team_name")),

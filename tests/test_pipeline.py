@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropline.plans.racing import queries
-from dropline.plans.racing.jobs import all_drop_dates
+from dropline.plans.racing.jobs import all_drop_dates, scored_results_incremental
 from dropline.plans.racing.pipeline import STEPS, RacingLake
 from dropline.sources.raw import DropTables
 
@@ -67,3 +67,15 @@ def test_drop_filter_reaches_the_scan(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(file_date), EqualTo(file_date,2021-01-03)]" in plan
     assert "ReadSchema: struct<resultId:bigint,file_date:string>" in plan
+
+
+def test_scores_merged_in_date_order_equal_the_one_pass_catch_up(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    lake = RacingLake(spark, DropTables(spark, folder))
+    lake.catch_up(all_drop_dates(lake.source)[-1], tables=("calculated_race_results",))
+    merged = scored_results_incremental(spark, folder).withColumn("__updated", F.col("updated_date").isNotNull())
+    cols = [c for c in merged.columns if c not in STAMPS]
+    assert merged.where("__updated").count() > 0
+    assert Counter(tuple(r[c] for c in sorted(cols)) for r in merged.collect()) == Counter(
+        tuple(r[c] for c in sorted(cols)) for r in lake.table("calculated_race_results")
+        .withColumn("__updated", F.col("updated_date").isNotNull()).collect())
