@@ -145,3 +145,14 @@ def test_merge_columns_table(spark, zone):
     got = {r["id"]: r for r in zone.read("scored").collect()}
     assert got[1]["pts"] == 9 and got[1]["name"] == "x" and got[1]["updated"] is not None
     assert got[2]["updated"] is None and got[2]["created"] is not None
+
+
+def test_listing_many_folders_takes_few_tasks(spark, zone):
+    write_partitioned(spark.range(120).withColumn("k", F.col("id")), zone.table("folders"), "k")
+    group = f"listing-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "read a table of 120 folders")
+    assert zone.read("folders").count() == 120
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) < 60
