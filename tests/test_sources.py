@@ -3,6 +3,7 @@
 import json
 import random
 import tempfile
+import uuid
 from pathlib import Path
 
 import pytest
@@ -107,3 +108,14 @@ def test_damaged_lines_are_kept_aside(spark):
         rejected = source.lines(name).cache().where("rejected is not null").collect()
         assert sorted(r.rejected for r in rejected) == sorted(files[name][i] for i in damaged)
         assert all(r.file.endswith("part.txt") for r in rejected)
+
+
+def test_a_dataset_is_asked_for_its_schema_once(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/numbers.parquet")
+    source = DropTables(spark, str(tmp_path))
+    group = f"schema-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "read a dataset twice")
+    first, again = source.read("numbers"), source.read("numbers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    assert first.schema == again.schema and again.count() == 3
