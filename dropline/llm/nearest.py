@@ -23,6 +23,8 @@ EXPANSION = 4
 SIGMAS = 4.0
 #: Vectors in a block of candidates and in a block of queries.
 CANDIDATES, QUERIES = 8192, 1024
+#: Parts of the search that run side by side, where there are as many pairs of blocks.
+PARTS = 64
 
 
 @lru_cache(maxsize=4)
@@ -88,12 +90,13 @@ def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i].as_buffer() for c in batch.schema.names if c != "block"}
+                row = {c: batch.column(c)[i].as_buffer() for c in batch.schema.names }
                 q_ids, ids = np.frombuffer(row["q_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
                 queries = np.frombuffer(row["q_vectors"]).reshape(len(q_ids), -1)
                 vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
                 codes = np.frombuffer(row["codes"], np.uint8).reshape(len(ids), -1)
                 length, cosine = np.frombuffer(row["lengths"]), np.frombuffer(row["cosines"])
+                rounding = 4 * vectors.shape[1] * np.finfo(np.float64).eps * length.max()
                 found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
                 for at in range(0, len(q_ids), 256):
                     estimate, error = bounds(queries[at:at + 256], codes, length, cosine)
@@ -102,6 +105,9 @@ def _search(k: int):
                         low = np.where(ids == own, -np.inf, estimate[j] - error[j])
                         worst = np.partition(low, -k)[-k] if len(low) > k else -np.inf
                         near = np.flatnonzero((estimate[j] + error[j] >= worst) & (ids != own))
+                        if len(near) > k:
+                            rough = vectors[near] @ query
+                            near = near[rough >= np.partition(rough, -k)[-k] - rounding * np.linalg.norm(query)]
                         # One sum per row in a fixed order, so equal vectors get equal scores in any block.
                         exact = np.multiply(vectors[near], query).sum(axis=1)
                         best = np.lexsort((ids[near], -exact))[:k]
@@ -129,17 +135,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     rows, asked = usable(vectors), usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     n, m = rows.count(), asked.count()
     shares, blocks = max(1, -(-n // CANDIDATES)), max(1, -(-m // QUERIES))
+    parts = min(blocks, -(-PARTS // shares))
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
+    # The queries, which are fewer, go to every share; candidates are only copied while there are few shares.
     candidates = (rows.repartition(shares).mapInArrow(_blocks(CANDIDATES), _BLOCK)
-                  .withColumn("share", F.spark_partition_id()).withColumn("block", every(blocks)))
+                  .withColumn("share", F.spark_partition_id()).withColumn("part", every(parts)))
     asking = (asked.repartition(blocks).mapInArrow(_blocks(QUERIES), _BLOCK)
-              .select(F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int").alias("block"),
+              .select(F.pmod(F.spark_partition_id(), F.lit(parts)).alias("part"),
                       F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
               .withColumn("share", every(shares)))
-    found = (candidates.join(asking, ["share", "block"]).drop("share", "block")
+    # Spark can't foresee how large the copied blocks are, and would broadcast them through the driver.
+    found = (asking.hint("merge").join(candidates, ["share", "part"]).drop("share", "part")
              .mapInArrow(_search(k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

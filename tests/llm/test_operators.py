@@ -457,3 +457,11 @@ def test_sample_by_hash_equals_a_full_sort(spark):
     assert [r.doc_id for r in sample_by_hash(rows, 20).collect()] == want
     assert sample_by_hash(rows, 1000).count() == 500
     assert sample_by_hash(rows.where("doc_id < 0"), 20).count() == 0
+
+
+def test_nearest_sends_no_blocks_of_vectors_through_the_driver(spark, capsys):
+    table = spark.range(60).selectExpr("id as vec_id", "array(id % 7 + 1d, id % 11 + 0d, 1d) as embedding")
+    found = nearest(table, table.where("vec_id % 20 = 0"), k=3)
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert found.count() == 9
