@@ -4,7 +4,41 @@ import pytest
 
 from dropline.plans.racing import jobs, upkeep
 
-FOLDER = "/root/testdata/sf0.001"
+RAW = {
+    "circuits": "circuitId long, circuitRef string, name string, location string, country string, lat double, lng double, "
+                "alt string, url string",
+    "races": "raceId long, year int, round int, circuitId long, name string, date string, time string, url string",
+    "constructors": "constructorId long, constructorRef string, name string, nationality string, url string",
+    "drivers": "driverId long, driverRef string, number string, code string, "
+               "name struct<forename: string, surname: string>, dob string, nationality string, url string",
+    "results": "resultId long, raceId long, driverId long, constructorId long, number int, grid int, position string, "
+               "positionText string, positionOrder int, points float, laps int, time string, milliseconds string, "
+               "fastestLap string, rank int, fastestLapTime string, fastestLapSpeed string, statusId int",
+    "pit_stops": "raceId long, driverId long, stop string, lap int, time string, duration string, milliseconds int",
+    "lap_times": "raceId long, driverId long, lap int, position int, time string, milliseconds int",
+    "qualifying": "qualifyId long, raceId long, driverId long, constructorId long, number int, position int, q1 string, "
+                  "q2 string, q3 string",
+}
+
+
+@pytest.fixture(scope="module")
+def drops(spark, tmp_path_factory):
+    """Twelve races with two results each, the last one in a second drop."""
+    first, second = "2021-01-03", "2021-01-10"
+    rows = {
+        "circuits": [{"circuitId": 1, "location": "Here", "file_date": first}],
+        "races": [{"raceId": r, "year": 2020, "round": r, "circuitId": 1, "name": f"Race {r}", "date": "2020-05-01",
+                   "time": "12:00:00", "file_date": first} for r in range(1, 13)],
+        "constructors": [{"constructorId": 1, "name": "Team", "file_date": first}],
+        "drivers": [{"driverId": d, "name": {"forename": "Driver", "surname": str(d)}, "file_date": first} for d in (1, 2)],
+        "results": [{"resultId": 2 * r + d, "raceId": r, "driverId": d, "constructorId": 1, "position": str(d), "points": 5.0,
+                     "file_date": second if r == 12 else first} for r in range(1, 13) for d in (1, 2)],
+    }
+    folder = tmp_path_factory.mktemp("drops")
+    for name, columns in RAW.items():
+        table = spark.createDataFrame(rows.get(name, []), f"{columns}, file_date string")
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
 
 
 @pytest.mark.parametrize("job", [
@@ -12,13 +46,12 @@ FOLDER = "/root/testdata/sf0.001"
     jobs.update_results_where, jobs.quarantine_orphan_results, upkeep.late_dimension_backfill,
     upkeep.reconcile_scored_results,
 ], ids=lambda job: job.__name__)
-def test_races_share_folders(spark, job):
+def test_races_share_folders(spark, drops, job):
     def zones():
         return {r[0] for r in spark.sql("SHOW DATABASES LIKE 'processed_*'").collect()}
 
     before = zones()
-    job(spark, FOLDER)
+    job(spark, drops)
     zone, = zones() - before
-    results = spark.table(f"{zone}.results")
-    assert results.select("race_id").distinct().count() > 5
-    assert spark.sql(f"SHOW PARTITIONS {zone}.results").count() <= 2
+    assert spark.table(f"{zone}.results").select("race_id").distinct().count() == 12
+    assert spark.sql(f"SHOW PARTITIONS {zone}.results").count() == 1
