@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from dropline.operators.changes import dedupe_by_key, null_safe_semi
 from dropline.operators.conform import stamp_lineage
 from dropline.plans.racing.marts import driver_standings, enrich_results
-from dropline.plans.racing.specs import SPECS
+from dropline.plans.racing.specs import SPECS, with_race_block
 from dropline.sinks.tables import (
     _insert_overwrite_dynamic,
     cut_lineage,
@@ -32,10 +32,13 @@ from dropline.sinks.tables import (
 )
 
 
-def drop_stream(spark: SparkSession, folder: str, schema: StructType, drops_per_batch: int = 16) -> DataFrame:
-    """Reads a landing folder as a stream; each micro-batch holds whole drops."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", drops_per_batch)
-            .parquet(folder))
+def drop_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Reads a landing folder as a stream.
+
+    A micro-batch takes all that has arrived since the last one, so it holds whole drops if they are published
+    before the stream runs.  A merge costs about the same for one drop as for many.
+    """
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> int:
@@ -95,7 +98,7 @@ def lap_times_first_seen_handler(table: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = spec.convert(batch).select("race_id", "driver_id", "lap", "position", "milliseconds",
                                           "file_date").distinct()
-        _merge_latest(table, rows, ["race_id", "driver_id", "lap"], "race_id", newest=False)
+        _merge_latest(table, with_race_block(rows), ["race_id", "driver_id", "lap"], "race_block", newest=False)
 
     return handle
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dropline.plans.racing import jobs, upkeep
+from dropline.plans.racing import jobs, streams, upkeep
 
 RAW = {
     "circuits": "circuitId long, circuitRef string, name string, location string, country string, lat double, lng double, "
@@ -33,6 +33,8 @@ def drops(spark, tmp_path_factory):
         "drivers": [{"driverId": d, "name": {"forename": "Driver", "surname": str(d)}, "file_date": first} for d in (1, 2)],
         "results": [{"resultId": 2 * r + d, "raceId": r, "driverId": d, "constructorId": 1, "position": str(d), "points": 5.0,
                      "file_date": second if r == 12 else first} for r in range(1, 13) for d in (1, 2)],
+        "pit_stops": [{"raceId": r, "driverId": 1, "stop": "1", "file_date": second if r == 12 else first} for r in range(1, 13)],
+        "lap_times": [{"raceId": r, "driverId": 1, "lap": 1, "file_date": second if r == 12 else first} for r in range(1, 13)],
     }
     folder = tmp_path_factory.mktemp("drops")
     for name, columns in RAW.items():
@@ -41,17 +43,38 @@ def drops(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture()
+def new_zone(spark):
+    """Tells which zone of processed tables was made since the test began."""
+    def zones():
+        return {r[0] for r in spark.sql("SHOW DATABASES LIKE 'processed_*'").collect()}
+
+    before = zones()
+
+    def new():
+        zone, = zones() - before
+        return zone
+    return new
+
+
+def check_one_folder(spark, table):
+    assert spark.table(table).select("race_id").distinct().count() == 12
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 1
+
+
 @pytest.mark.parametrize("job", [
     jobs.driver_standings, jobs.constructor_standings, jobs.race_results_mart, jobs.race_results_full,
     jobs.update_results_where, jobs.quarantine_orphan_results, upkeep.late_dimension_backfill,
     upkeep.reconcile_scored_results,
 ], ids=lambda job: job.__name__)
-def test_races_share_folders(spark, drops, job):
-    def zones():
-        return {r[0] for r in spark.sql("SHOW DATABASES LIKE 'processed_*'").collect()}
-
-    before = zones()
+def test_races_share_folders(spark, drops, new_zone, job):
     job(spark, drops)
-    zone, = zones() - before
-    assert spark.table(f"{zone}.results").select("race_id").distinct().count() == 12
-    assert spark.sql(f"SHOW PARTITIONS {zone}.results").count() == 1
+    check_one_folder(spark, f"{new_zone()}.results")
+
+
+@pytest.mark.parametrize("stream, table", [
+    (streams.stream_lap_times_dedupe, "lap_times_first_seen"),
+])
+def test_streamed_races_share_folders(spark, drops, new_zone, stream, table):
+    stream(spark, drops)
+    check_one_folder(spark, f"{new_zone()}.{table}")
