@@ -86,7 +86,7 @@ def results_upsert_handler(table: str, label: str, now: _dt.datetime | None = No
         rows = spec.convert(batch)
         rows = dedupe_by_key(rows, ["file_date", "race_id", "driver_id"], [F.col("result_id").asc()])
         rows = stamp_lineage(rows, label, now).select(*spec.processed_columns)
-        _merge_latest(table, rows, list(spec.keys), "race_id", newest=True)
+        _merge_latest(table, with_race_block(rows), list(spec.keys), "race_block", newest=True)
 
     return handle
 
