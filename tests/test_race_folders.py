@@ -75,6 +75,7 @@ def test_races_share_folders(spark, drops, new_zone, job):
 @pytest.mark.parametrize("stream, table", [
     (streams.stream_lap_times_dedupe, "lap_times_first_seen"),
     (streams.stream_results_upsert, "results"),
+    (streams.stream_driver_standings, "results"),
 ])
 def test_streamed_races_share_folders(spark, drops, new_zone, stream, table):
     stream(spark, drops)
