@@ -107,14 +107,14 @@ def pit_stop_keys_handler(table: str):
     """foreachBatch handler: records each distinct (race, driver, stop, drop)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (SPECS["pit_stops"].convert(batch).select("race_id", "driver_id", "stop", "file_date")
-                .distinct())
+        rows = with_race_block(SPECS["pit_stops"].convert(batch).select("race_id", "driver_id", "stop", "file_date")
+                               .distinct())
         spark = rows.sparkSession
         if not spark.catalog.tableExists(table.replace("`", "")):
-            write_partitioned(rows, table, "race_id")
+            write_partitioned(rows, table, "race_block")
             return
         rows = cut_lineage(rows)
-        base = restrict_to_partitions(spark.table(table), rows, "race_id")
+        base = restrict_to_partitions(spark.table(table), rows, "race_block")
         merged = base.select(*rows.columns).unionByName(rows).distinct()
         _insert_overwrite_dynamic(cut_lineage(merged), table)
 

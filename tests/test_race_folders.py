@@ -76,6 +76,7 @@ def test_races_share_folders(spark, drops, new_zone, job):
     (streams.stream_lap_times_dedupe, "lap_times_first_seen"),
     (streams.stream_results_upsert, "results"),
     (streams.stream_driver_standings, "results"),
+    (streams.stream_pit_stops_late, "pit_stop_arrivals"),
 ])
 def test_streamed_races_share_folders(spark, drops, new_zone, stream, table):
     stream(spark, drops)
