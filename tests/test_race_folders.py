@@ -66,6 +66,7 @@ def check_one_folder(spark, table):
     jobs.driver_standings, jobs.constructor_standings, jobs.race_results_mart, jobs.race_results_full,
     jobs.update_results_where, jobs.quarantine_orphan_results, upkeep.late_dimension_backfill,
     upkeep.reconcile_scored_results,
+    upkeep.erase_driver,
 ], ids=lambda job: job.__name__)
 def test_races_share_folders(spark, drops, new_zone, job):
     job(spark, drops)
