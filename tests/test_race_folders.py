@@ -67,7 +67,7 @@ def check_one_folder(spark, table):
     jobs.update_results_where, jobs.quarantine_orphan_results, upkeep.late_dimension_backfill,
     upkeep.reconcile_scored_results,
     upkeep.erase_driver,
-    jobs.rerun_drop_idempotent,
+    jobs.rerun_drop_idempotent, jobs.replay_all_drops,
 ], ids=lambda job: job.__name__)
 def test_races_share_folders(spark, drops, new_zone, job):
     job(spark, drops)
