@@ -3,6 +3,8 @@
 import pytest
 
 from dropline.plans.racing import jobs, streams, upkeep
+from dropline.plans.racing.pipeline import RacingLake, utc_now
+from dropline.sources.raw import DropTables
 
 RAW = {
     "circuits": "circuitId long, circuitRef string, name string, location string, country string, lat double, lng double, "
@@ -83,3 +85,12 @@ def test_races_share_folders(spark, drops, new_zone, job):
 def test_streamed_races_share_folders(spark, drops, new_zone, stream, table):
     stream(spark, drops)
     check_one_folder(spark, f"{new_zone()}.{table}")
+
+
+def test_replacing_a_race_keeps_its_neighbours(spark, drops):
+    lake = RacingLake(spark, DropTables(spark, drops), strategy="replace", races_per_folder=1000)
+    for d in ("2021-01-03", "2021-01-10", "2021-01-10"):
+        lake.load_fact("results", d, utc_now())
+    stored = lake.table("results")
+    assert sorted(r[0] for r in stored.select("result_id").collect()) == list(range(3, 27))
+    assert stored.select("race_block").distinct().count() == 1
