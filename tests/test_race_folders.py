@@ -3,8 +3,11 @@
 import pytest
 
 from dropline.plans.racing import jobs, streams, upkeep
+from dropline.plans.racing.delivered import load_intact_lines
 from dropline.plans.racing.pipeline import RacingLake, utc_now
-from dropline.sources.raw import DropTables
+from dropline.plans.racing.specs import SPECS
+from dropline.sources.landing import EXPORT_LAYOUT, export_landing_files
+from dropline.sources.raw import DropTables, IntactLines, LandingFolders
 
 RAW = {
     "circuits": "circuitId long, circuitRef string, name string, location string, country string, lat double, lng double, "
@@ -94,3 +97,10 @@ def test_replacing_a_race_keeps_its_neighbours(spark, drops):
     stored = lake.table("results")
     assert sorted(r[0] for r in stored.select("result_id").collect()) == list(range(3, 27))
     assert stored.select("race_block").distinct().count() == 1
+
+
+def test_intact_lines_share_folders(spark, drops, tmp_path):
+    root = str(tmp_path / "landing")
+    export_landing_files(DropTables(spark, drops).read("results"), root, SPECS["results"])
+    lake, _ = load_intact_lines(IntactLines(LandingFolders(spark, root, SPECS, EXPORT_LAYOUT)), ("results",))
+    check_one_folder(spark, lake.processed.table("results"))
