@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dropline.operators.dealing import deal_out
 from dropline.plans.racing.sql_equivalents import LAST_DROP_CTE, RESULTS_STATE_CTES
 from dropline.plans.racing.state import fact_upsert_state, last_drop
 from dropline.sources.raw import DropTables
@@ -38,7 +39,7 @@ def delivery(results: DataFrame, raw_results: DataFrame, raw_laps: DataFrame) ->
     """
     expected = (results.where("driver_id is not null and laps is not null").groupBy("race_id", "driver_id")
                 .agg(F.min_by("laps", "result_id").cast("bigint").alias("expected")))
-    arrived = (raw_laps.repartition("raceId", "driverId")
+    arrived = (deal_out(raw_laps, "raceId", "driverId")
                .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap")
                .agg(F.min("file_date").alias("arrived_on")))
     in_order = Window.partitionBy("race_id", "driver_id").orderBy("arrived_on", "lap")
