@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dropline.operators import dealing
 from dropline.operators.dealing import deal_out
-from dropline.plans.racing import laps
+from dropline.plans.racing import analytics, laps
 
 LAPS = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string"
 
@@ -35,3 +35,11 @@ def test_delivery_deals_laps_out_by_their_number(spark, few_rows_a_task):
     assert "hashpartitioning(raceId" in (plan := audit._jdf.queryExecution().executedPlan().toString())
     assert ", 20), REPARTITION_BY_NUM" in plan
     assert [tuple(r) for r in audit.collect()] == [(1, 40, 40, 0, "2021-01-03", "2021-01-03")]
+
+
+def test_quantiles_deal_laps_out_before_grouping_them(spark, few_rows_a_task):
+    raw = spark.createDataFrame([lap(1, 1, n, ms=n * 100) for n in range(1, 21)] + [lap(1, 1, 20, ms=2000)] * 5, LAPS)
+    races = spark.createDataFrame([(1, 7, "2021-01-03")], "raceId long, circuitId long, file_date string")
+    quantiles = analytics.approx_lap_quantiles_per_circuit(raw, races)
+    assert ", 13), REPARTITION_BY_NUM" in quantiles._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in quantiles.collect()] == [(7, 1000, 1800)]
