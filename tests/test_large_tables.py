@@ -27,6 +27,10 @@ def test_more_rows_are_dealt_out_to_more_tasks(spark, few_rows_a_task):
     assert tasks.count() == 50
 
 
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def test_delivery_deals_laps_out_by_their_number(spark, few_rows_a_task):
     raw = spark.createDataFrame([lap(1, d, n) for d in range(4) for n in range(1, 11)], LAPS)
     results = spark.createDataFrame([(d, 1, d, 10) for d in range(4)], "result_id long, race_id long, driver_id long, laps int")
@@ -43,3 +47,12 @@ def test_quantiles_deal_laps_out_before_grouping_them(spark, few_rows_a_task):
     quantiles = analytics.approx_lap_quantiles_per_circuit(raw, races)
     assert ", 13), REPARTITION_BY_NUM" in quantiles._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in quantiles.collect()] == [(7, 1000, 1800)]
+
+
+def test_duplicates_are_counted_in_one_shuffle_by_key(spark):
+    raw = spark.createDataFrame(
+        [lap(1, 1, 1), lap(1, 1, 1), lap(1, 1, 1, ms=1), lap(1, 1, 2), lap(1, 2, 1, day="2021-01-10"), lap(1, None, 1),
+         lap(1, None, 1, ms=1)], LAPS)
+    report = analytics.duplicate_report_one(raw, "lap_times", ["raceId", "driverId", "lap"])
+    assert exchanges(report) == 2
+    assert sorted(tuple(r) for r in report.collect()) == [("lap_times", "2021-01-03", 6, 1, 1), ("lap_times", "2021-01-10", 1, 0, 0)]
