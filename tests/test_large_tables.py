@@ -56,3 +56,18 @@ def test_duplicates_are_counted_in_one_shuffle_by_key(spark):
     report = analytics.duplicate_report_one(raw, "lap_times", ["raceId", "driverId", "lap"])
     assert exchanges(report) == 2
     assert sorted(tuple(r) for r in report.collect()) == [("lap_times", "2021-01-03", 6, 1, 1), ("lap_times", "2021-01-10", 1, 0, 0)]
+
+
+def test_progression_fills_rounds_without_shuffling_them(spark):
+    rows = [(1, 2020, "a", 10.0), (3, 2020, "a", 5.0), (2, 2020, "b", 12.0), (3, 2020, "b", None), (4, 2020, None, 1.0),
+            (5, None, "a", 9.0), (6, 2020, "a", 9.0)]
+    results = spark.createDataFrame(rows, "race_id long, race_year int, driver_name string, points float")
+    races = spark.createDataFrame([(r, r if r < 6 else None) for r in range(1, 7)], "race_id long, round int")
+    table = analytics.championship_progression(results, races)
+    # The rounds that a driver missed are filled in after the last join.
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
+    key = lambda r: (r[1], r[2] or "")
+    assert sorted((tuple(r) for r in table.collect()), key=key) == [
+        (2020, 1, "a", 10.0, 1), (2020, 2, "a", 10.0, 2), (2020, 2, "b", 12.0, 1), (2020, 3, "a", 15.0, 1), (2020, 3, "b", 12.0, 2),
+        (2020, 4, None, 1.0, 3), (2020, 4, "a", 15.0, 1), (2020, 4, "b", 12.0, 2)]
