@@ -71,3 +71,13 @@ def test_progression_fills_rounds_without_shuffling_them(spark):
     assert sorted((tuple(r) for r in table.collect()), key=key) == [
         (2020, 1, "a", 10.0, 1), (2020, 2, "a", 10.0, 2), (2020, 2, "b", 12.0, 1), (2020, 3, "a", 15.0, 1), (2020, 3, "b", 12.0, 2),
         (2020, 4, None, 1.0, 3), (2020, 4, "a", 15.0, 1), (2020, 4, "b", 12.0, 2)]
+
+
+def test_validation_reads_numbers_as_numbers(spark):
+    raw = spark.createDataFrame([lap(5, 1, 1), lap(None, 1, 1), (1, 1, 1, None, "\\N", 1, "2021-01-03")], LAPS)
+    report = analytics.validate_rows(raw, "lap_times")
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan and "cast(raceId" not in plan
+    assert {r[1]: tuple(r)[2:] for r in report.collect()} == {
+        "raceId": (3, 1, 0, 0), "driverId": (3, 0, 0, 0), "lap": (3, 0, 0, 0), "position": (3, 1, 0, 0), "time": (3, 0, 1, 0),
+        "milliseconds": (3, 0, 0, 0)}
